@@ -19,7 +19,9 @@ from claimflow.functions.parse import to_timestamp
 from claimflow.operators.dedup import distinct_on, latest_per_key
 from claimflow.operators import history
 from claimflow.operators import quality
+from claimflow.plans import jobs
 from claimflow.plans.tables import claim_records, silver
+from claimflow.session import work_dir
 
 
 def claim_typing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,3 +207,30 @@ def dq_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_score_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(quality.evaluate(silver(spark, data_dir), quality.claims_suite()))
+
+
+def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver job over all claim records into a new silver folder
+    and return the table as stored."""
+    path = work_dir(spark, "silver")
+    jobs.run_silver(spark, f"{data_dir.rstrip('/')}/claim_records.parquet", path)
+    return jobs.read_silver(spark, path)
+
+
+def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver, then rebuild the three gold tables; one row per gold
+    table with its stored row count."""
+    silver_path = work_dir(spark, "silver")
+    gold_root = work_dir(spark, "gold")
+    jobs.run_silver(spark, f"{data_dir.rstrip('/')}/claim_records.parquet", silver_path)
+    counts = jobs.run_gold(spark, silver_path, gold_root)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def silver_partition_read(spark: SparkSession, data_dir: str, first: str = "2024-01",
+                          last: str = "2024-03") -> DataFrame:
+    """Store silver partitioned by service month, then read back only the
+    months ``first`` to ``last``."""
+    path = work_dir(spark, "silver")
+    jobs.run_silver(spark, f"{data_dir.rstrip('/')}/claim_records.parquet", path)
+    return jobs.read_silver_months(spark, path, first, last)
