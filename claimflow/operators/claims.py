@@ -64,11 +64,12 @@ def patient_responsibility(billed: str | Column, approved: str | Column) -> Colu
     return billed - F.coalesce(approved, F.lit(0.0))
 
 
-def cast_claims(raw: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
+def cast_claims(raw: DataFrame, date_format: str = "yyyy-MM-dd", keep: Sequence[str] = ()) -> DataFrame:
     """Type and standardise every row, dropping none.
 
     Keeps the descriptive text columns (provider, descriptions, plan) beside
-    the typed ones so that silver can be projected from the result.
+    the typed ones so that silver can be projected from the result, plus the
+    ``keep`` columns unchanged at the end.
     """
     billed = to_double("billed_amount")
     approved = to_double("approved_amount")
@@ -92,6 +93,7 @@ def cast_claims(raw: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
         patient_responsibility(billed, approved).alias("patient_responsibility"),
         "insurance_plan",
         to_timestamp("_ingested_at").alias("ingested_at"),
+        *keep,
     )
 
 
