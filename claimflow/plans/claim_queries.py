@@ -17,9 +17,9 @@ from claimflow.operators.claims import (
 )
 from claimflow.functions.parse import to_timestamp
 from claimflow.operators.dedup import distinct_on, latest_per_key
-from claimflow.operators import history
+from claimflow.operators import history, models, networks
 from claimflow.operators import quality
-from claimflow.plans import jobs
+from claimflow.plans import jobs, views
 from claimflow.plans.tables import claim_records, silver
 from claimflow.session import work_dir
 
@@ -234,3 +234,37 @@ def silver_partition_read(spark: SparkSession, data_dir: str, first: str = "2024
     path = work_dir(spark, "silver")
     jobs.run_silver(spark, f"{data_dir.rstrip('/')}/claim_records.parquet", path)
     return jobs.read_silver_months(spark, path, first, last)
+
+
+def provider_shared_patient_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider care networks: components of providers linked by at least
+    three shared patients."""
+    return networks.provider_components(silver(spark, data_dir), 3)
+
+
+def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denial probability of every pending claim, from a model trained on
+    decided silver claims."""
+    return models.denial_risk(silver(spark, data_dir))
+
+
+def diagnosis_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month claim and cost forecast per diagnosis."""
+    return models.cost_forecast(silver(spark, data_dir), 3, 12)
+
+
+def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each claim's billed amount is among its peers."""
+    return models.billing_anomalies(silver(spark, data_dir))
+
+
+def gold_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, register them as SQL views, and answer an
+    analyst question through SQL: rows per view."""
+    silver_path = work_dir(spark, "silver")
+    gold_root = work_dir(spark, "gold")
+    jobs.run_silver(spark, f"{data_dir.rstrip('/')}/claim_records.parquet", silver_path)
+    jobs.run_gold(spark, silver_path, gold_root)
+    names = views.register_views(spark, silver_path, gold_root)
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names))
