@@ -23,9 +23,10 @@ EMPTY_FILE_BYTES = 2
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List every file under ``root`` like a landing listing: path relative
-    to root, source by folder, run date from the path, size and time. Hidden
-    and marker files are listed too, as strays."""
+    """List the files under ``root`` like a landing listing: path relative
+    to root, source by folder, run date from the path, size and time. Spark's
+    file index already skips hidden and marker files (names starting with
+    '_' or '.'), so they never appear here."""
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*").load(root)
