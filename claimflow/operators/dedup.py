@@ -23,7 +23,8 @@ def latest_per_key(
     """
     order = F.col(order_by) if isinstance(order_by, str) else order_by
     if tie_breakers is None:
-        tie_breakers = [c for c in df.columns if c not in keys]
+        skip = set(keys) | ({order_by} if isinstance(order_by, str) else set())
+        tie_breakers = [c for c in df.columns if c not in skip]
     window = Window.partitionBy(*keys).orderBy(
         order.desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in tie_breakers]
     )

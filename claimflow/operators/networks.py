@@ -36,7 +36,7 @@ def _subsets(arr: str, size: int) -> F.Column:
     )
 
 
-def shared_patient_links(incidences: DataFrame, min_shared: int = 3, heavy_after: int = 64) -> DataFrame:
+def shared_patient_links(incidences: DataFrame, min_shared: int = 3, heavy_after: int = 512) -> DataFrame:
     """Links (src < dst) between providers sharing at least ``min_shared``
     distinct patients, or star links to a group's smallest provider that
     connect the same components. ``incidences`` holds distinct
