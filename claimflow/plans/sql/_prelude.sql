@@ -50,4 +50,80 @@ silver AS (
                      approved_amount DESC NULLS LAST, insurance_plan DESC NULLS LAST) AS rn
         FROM valid_claims
     ) WHERE rn = 1
+),
+hl7_segments AS (
+    SELECT path, message, string_split_regex(message, '\r\n|\r|\n') AS segs FROM hl7_messages
+),
+hl7_fields AS (
+    SELECT path, message,
+        string_split(list_filter(segs, lambda s: s = 'MSH' OR starts_with(s, 'MSH|'))[1], '|') AS msh,
+        string_split(list_filter(segs, lambda s: s = 'EVN' OR starts_with(s, 'EVN|'))[1], '|') AS evn,
+        string_split(list_filter(segs, lambda s: s = 'PID' OR starts_with(s, 'PID|'))[1], '|') AS pid,
+        string_split(list_filter(segs, lambda s: s = 'PV1' OR starts_with(s, 'PV1|'))[1], '|') AS pv1,
+        string_split(list_filter(segs, lambda s: s = 'DG1' OR starts_with(s, 'DG1|'))[1], '|') AS dg1
+    FROM hl7_segments
+),
+hl7 AS (
+    SELECT path,
+        nullif(msh[3], '') AS sending_app, nullif(msh[4], '') AS sending_facility,
+        nullif(msh[5], '') AS receiving_app, nullif(msh[6], '') AS receiving_facility,
+        CASE WHEN regexp_full_match(msh[7], '[0-9]{14}') THEN try_strptime(msh[7], '%Y%m%d%H%M%S') END AS message_ts,
+        nullif(string_split(msh[9], '^')[1], '') AS message_type, nullif(string_split(msh[9], '^')[2], '') AS trigger_event,
+        nullif(msh[10], '') AS control_id, nullif(msh[11], '') AS processing_id, nullif(msh[12], '') AS version,
+        nullif(evn[2], '') AS event_code,
+        CASE WHEN regexp_full_match(evn[3], '[0-9]{14}') THEN try_strptime(evn[3], '%Y%m%d%H%M%S') END AS event_ts,
+        nullif(string_split(pid[4], '^')[1], '') AS patient_id, nullif(string_split(pid[4], '^')[4], '') AS assigning_authority,
+        nullif(string_split(pid[6], '^')[1], '') AS family_name, nullif(string_split(pid[6], '^')[2], '') AS given_name,
+        CASE WHEN regexp_full_match(pid[8], '[0-9]{8}') THEN CAST(try_strptime(pid[8], '%Y%m%d') AS DATE) END AS birth_date,
+        nullif(pid[9], '') AS gender,
+        nullif(string_split(pid[12], '^')[1], '') AS city, nullif(string_split(pid[12], '^')[3], '') AS state,
+        nullif(string_split(pid[12], '^')[5], '') AS country,
+        nullif(pv1[3], '') AS patient_class,
+        nullif(string_split(pv1[4], '^')[1], '') AS ward, nullif(string_split(pv1[4], '^')[2], '') AS room,
+        nullif(string_split(pv1[4], '^')[3], '') AS bed, nullif(pv1[5], '') AS admission_type,
+        nullif(string_split(pv1[7], '^')[1], '') AS doctor_id, nullif(string_split(pv1[7], '^')[2], '') AS doctor_family,
+        nullif(string_split(pv1[7], '^')[3], '') AS doctor_given,
+        nullif(string_split(dg1[4], '^')[1], '') AS diagnosis_code, nullif(string_split(dg1[4], '^')[2], '') AS diagnosis_description,
+        message
+    FROM hl7_fields
+),
+hl7_once AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY control_id ORDER BY path) AS rn FROM hl7 WHERE control_id IS NOT NULL
+    ) WHERE rn = 1
+),
+labs_typed AS (
+    SELECT result_id, nullif(patient_id, '') AS patient_id, nullif(order_id, '') AS order_id,
+        nullif(test_code, '') AS test_code, nullif(test_name, '') AS test_name,
+        nullif(result_value, '') AS result_value, nullif(unit, '') AS unit,
+        nullif(reference_range, '') AS reference_range, nullif(abnormal_flag, '') AS abnormal_flag,
+        nullif(collected_at, '') AS collected_at, nullif(reported_at, '') AS reported_at,
+        nullif(result_status, '') AS result_status, nullif(source_file, '') AS source_file,
+        CASE WHEN regexp_full_match(result_value, '[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)') THEN TRY_CAST(result_value AS DOUBLE) END AS value_num,
+        CASE WHEN regexp_full_match(collected_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
+             THEN TRY_CAST(collected_at AS TIMESTAMP) END AS collected_ts,
+        CASE WHEN regexp_full_match(reported_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
+             THEN TRY_CAST(reported_at AS TIMESTAMP) END AS reported_ts
+    FROM lab_results
+),
+labs_latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY result_id ORDER BY reported_ts DESC NULLS LAST,
+            patient_id DESC NULLS LAST, order_id DESC NULLS LAST, test_code DESC NULLS LAST, test_name DESC NULLS LAST,
+            result_value DESC NULLS LAST, unit DESC NULLS LAST, reference_range DESC NULLS LAST,
+            abnormal_flag DESC NULLS LAST, collected_at DESC NULLS LAST, reported_at DESC NULLS LAST,
+            result_status DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+        FROM labs_typed
+    ) WHERE rn = 1
+),
+patients_current AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT id AS patient_id, name[1].family AS family_name, name[1].given AS given_names, gender, birth_date,
+            address[1].city AS city, address[1].state AS state, address[1].postal_code AS postal_code,
+            address[1].country AS country,
+            list_filter(telecom, lambda t: t.system = 'phone')[1].value AS phone,
+            TRY_CAST(meta.last_updated AS TIMESTAMPTZ)::TIMESTAMP AS last_updated, meta.version_id AS version_id,
+            row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(meta.last_updated AS TIMESTAMPTZ) DESC NULLS LAST) AS rn
+        FROM patient_records
+    ) WHERE rn = 1
 )
