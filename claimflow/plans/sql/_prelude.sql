@@ -123,7 +123,12 @@ patients_current AS (
             address[1].country AS country,
             list_filter(telecom, lambda t: t.system = 'phone')[1].value AS phone,
             TRY_CAST(meta.last_updated AS TIMESTAMPTZ)::TIMESTAMP AS last_updated, meta.version_id AS version_id,
-            row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(meta.last_updated AS TIMESTAMPTZ) DESC NULLS LAST) AS rn
+            row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(meta.last_updated AS TIMESTAMPTZ) DESC NULLS LAST,
+                name[1].family DESC NULLS LAST, name[1].given DESC NULLS LAST, gender DESC NULLS LAST,
+                birth_date DESC NULLS LAST, address[1].city DESC NULLS LAST, address[1].state DESC NULLS LAST,
+                address[1].postal_code DESC NULLS LAST, address[1].country DESC NULLS LAST,
+                list_filter(telecom, lambda t: t.system = 'phone')[1].value DESC NULLS LAST,
+                meta.version_id DESC NULLS LAST) AS rn
         FROM patient_records
     ) WHERE rn = 1
 )

@@ -108,17 +108,19 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str],
 
 def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
                  partition_by: Sequence[str], columns: Sequence[str] | None = None,
-                 version_col: str | None = None) -> str:
+                 version_col: str | None = None, materialized: bool = False) -> str:
     """Merge ``updates`` into the partitioned table at ``path`` by ``keys``:
     matched rows replaced whole (or only by newer versions when
     ``version_col`` is set), new keys inserted, nothing deleted.
 
     Returns how the table was written: 'created', 'partitions' or 'full'.
+    ``materialized`` says the caller already cut the batch's lineage.
     """
     checkpoint_root(spark)
-    # Materialise the batch once: it is read by the key check, the
-    # touched-partition list and the merge.
-    updates = updates.checkpoint(eager=True)
+    if not materialized:
+        # Materialise the batch once: it is read by the key check, the
+        # touched-partition list and the merge.
+        updates = updates.checkpoint(eager=True)
     assert_unique_keys(updates, keys)
     if not table_exists(spark, path):
         write_partitioned(updates.select(*(columns or updates.columns)), path, partition_by)
