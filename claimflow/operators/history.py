@@ -131,6 +131,47 @@ def rejects(bronze: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(bronze: DataFrame, path: str) -> None:
+    """Append every rejected record, with its reasons, to the quarantine
+    table at ``path``, partitioned by the run date of its landing file."""
+    from claimflow.sinks.tables import append_table
+
+    append_table(rejects(bronze).withColumn("run_date", run_date_of("source_file")), path, ["run_date"])
+
+
+def rejects_by_reason(bronze: DataFrame) -> DataFrame:
+    """Rejected records per landing day and reason (a record with several
+    reasons counts once under each), with the day's records received."""
+    with_day = bronze.select(run_date_of("source_file").alias("run_date"), reject_reasons().alias("_reasons"))
+    received = with_day.groupBy("run_date").agg(F.count(F.lit(1)).alias("received"))
+    reasons = (
+        with_day.select("run_date", F.explode("_reasons").alias("reason"))
+        .groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    )
+    return reasons.join(received, "run_date").select(
+        "run_date", "reason", "rejected", "received",
+        round_half_up(pct(F.col("rejected"), F.col("received"))).alias("rejected_pct"))
+
+
+def canonical_provider_names(bronze: DataFrame) -> DataFrame:
+    """One canonical name per NPI: the most frequent normal form of its
+    reported names (ties to the smallest), with how many raw spellings it
+    stands for. Forms are counted before ranking, so each NPI ranks only its
+    few distinct forms."""
+    named = bronze.where(F.col("provider_npi").isNotNull() & F.col("provider_name").isNotNull())
+    forms = named.groupBy("provider_npi", normalise_name("provider_name").alias("canonical_name")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("provider_name").alias("_spellings"))
+    per_npi = Window.partitionBy("provider_npi")
+    ranked = Window.partitionBy("provider_npi").orderBy(F.desc("_rows"), F.asc("canonical_name"))
+    return (
+        forms.select("*", F.row_number().over(ranked).alias("_rank"),
+                     F.sum("_spellings").over(per_npi).alias("raw_spellings"),
+                     F.sum("_rows").over(per_npi).alias("claims"))
+        .where(F.col("_rank") == 1)
+        .select("provider_npi", "canonical_name", "raw_spellings", "claims")
+    )
+
+
 def duplicate_rates(bronze: DataFrame) -> DataFrame:
     """Per landing day: records received, exact repeats, distinct ids, ids
     already seen on an earlier day, and the repeat share."""

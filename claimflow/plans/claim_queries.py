@@ -268,3 +268,13 @@ def gold_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     names = views.register_views(spark, silver_path, gold_root)
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names))
+
+
+def claim_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected claim records per landing day and reason, for feed alerts."""
+    return history.rejects_by_reason(claim_records(spark, data_dir))
+
+
+def provider_name_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One canonical provider name per NPI."""
+    return history.canonical_provider_names(claim_records(spark, data_dir))

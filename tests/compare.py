@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -66,8 +65,8 @@ def assert_same_rows(left, right, rel: float = 1e-9) -> None:
     lcols, lrows = left
     rcols, rrows = right
     assert lcols == rcols, f"columns differ: {lcols} vs {rcols}"
-    assert len(lrows) == len(rrows), f"{len(lrows)} rows from the query, {len(rrows)} from the reference"
+    assert len(lrows) == len(rrows), f"{len(lrows)} rows from the query, {len(rrows)} from the SQL"
     lsorted = sorted((tuple(_norm(v, 17) for v in r) for r in lrows), key=_key)
     rsorted = sorted((tuple(_norm(v, 17) for v in r) for r in rrows), key=_key)
     bad = [(a, b) for a, b in zip(lsorted, rsorted) if not _close(a, b, rel)]
-    assert not bad, f"{len(bad)} differing rows, e.g. query {bad[0][0]} vs reference {bad[0][1]}"
+    assert not bad, f"{len(bad)} differing rows, e.g. query {bad[0][0]} vs SQL {bad[0][1]}"
