@@ -104,3 +104,21 @@ def test_daily_run_gates_gold_and_retries_cleanly(spark):
     assert spark.read.parquet(lake.bronze).count() == 3
     history = daily.quality_history(spark, lake)
     assert history.count() == 12
+
+
+def test_silver_job_quarantines_every_rejected_record(spark):
+    from claimflow.plans import jobs
+
+    base = spark.conf.get("spark.checkpoint.dir")
+    bronze = tempfile.mkdtemp(prefix="bronze-", dir=base) + "/t"
+    rows = [claim(id="ok"), claim(id=None), claim(id="neg", billed_amount="-1"),
+            claim(id="old", resource_type="Coverage"), claim(id="ok", status="void")]
+    claims_df(spark, *rows).write.parquet(bronze)
+    silver = tempfile.mkdtemp(prefix="silver-", dir=base) + "/t"
+    quarantine = tempfile.mkdtemp(prefix="q-", dir=base) + "/t"
+    run = jobs.run_silver(spark, bronze, silver, quarantine_path=quarantine)
+    assert (run.bronze_rows, run.silver_rows) == (4, 1)
+    rejected = spark.read.parquet(quarantine)
+    assert rejected.count() == 4 and "run_date" in rejected.columns
+    reasons = {r.id: list(r.reject_reasons) for r in rejected.collect()}
+    assert reasons["old"] == ["not_a_claim"] and reasons["neg"] == ["bad_billed_amount"]
