@@ -180,14 +180,23 @@ def late_arrival_profile(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_patients(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact claims and a HyperLogLog++ estimate of distinct patients per NPI
-    and month; mergeable sketches, so cheap over all history."""
+def approx_unique_patients(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact claims and an estimate of distinct patients per NPI and month.
+
+    The estimate is a DataSketches HLL sketch: it keeps exact coupon lists
+    while a group is small (so small groups are counted exactly) and a
+    2^lg_config_k-register HyperLogLog beyond that (relative standard error
+    about 0.8% at 14). Sketches merge, so they can be kept per month and
+    unioned over any range of history without rescanning claims.
+    """
     return silver.groupBy(
         "provider_npi", F.year("service_date").alias("year"), F.month("service_date").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("claims"),
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"),
+        F.hll_sketch_agg("patient_id", lg_config_k).alias("_sketch"),
+    ).select(
+        "provider_npi", "year", "month", "claims",
+        F.hll_sketch_estimate("_sketch").cast("double").alias("approx_patients"),
     )
 
 

@@ -122,3 +122,19 @@ def test_silver_job_quarantines_every_rejected_record(spark):
     assert rejected.count() == 4 and "run_date" in rejected.columns
     reasons = {r.id: list(r.reject_reasons) for r in rejected.collect()}
     assert reasons["old"] == ["not_a_claim"] and reasons["neg"] == ["bad_billed_amount"]
+
+
+def test_views_answer_sql(spark):
+    from claimflow.plans import jobs, views
+
+    base = spark.conf.get("spark.checkpoint.dir")
+    bronze = tempfile.mkdtemp(prefix="bronze-", dir=base) + "/t"
+    claims_df(spark, claim(id="a"), claim(id="b", status="DENIED")).write.parquet(bronze)
+    silver = tempfile.mkdtemp(prefix="silver-", dir=base) + "/t"
+    gold_root = tempfile.mkdtemp(prefix="gold-", dir=base)
+    jobs.run_silver(spark, bronze, silver)
+    jobs.run_gold(spark, silver, gold_root)
+    names = views.register_views(spark, silver, gold_root, prefix="t_")
+    assert names == ["t_silver_claims", "t_claims_summary", "t_provider_scorecard", "t_diagnosis_trends"]
+    row = spark.sql("SELECT total_claims, total_denials, denial_rate_pct FROM t_provider_scorecard").first()
+    assert (row.total_claims, row.total_denials, row.denial_rate_pct) == (2, 1, 50.0)
