@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.parse import pct, round_half_up
+from claimflow.operators.quantiles import exact_quantile
 
 
 def _month_index(year: str = "year", month: str = "month"):
@@ -212,38 +213,20 @@ def approx_billed_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def high_cost_claims(silver: DataFrame, q: float = 0.99, small_group: int = 1000,
-                     accuracy: int = 10_000) -> DataFrame:
+def high_cost_claims(silver: DataFrame, q: float = 0.99) -> DataFrame:
     """Claims billed strictly above their diagnosis code's nearest-rank
     ``q`` percentile (the value at position ceil(q x n), ascending).
 
-    Exact, without holding a large code's amounts in one task: an
-    approximate percentile a little below ``q`` (rank error at most
-    n / ``accuracy``, so it never overshoots the exact threshold once the
-    code has more than ``small_group`` claims) keeps only the top few percent
-    of each large code as candidates. Candidates are counted per distinct
-    amount, and a running count from the top over those amounts finds the
-    exact value at position ceil(q x n). Codes with at most ``small_group``
-    claims keep all their rows as candidates.
+    The percentile is exact but found from a sketch bracket
+    (``quantiles.exact_quantile``), so a code holding a large share of all
+    claims is never sorted in one task; the per-code thresholds (one row per
+    code) are then joined back to the claims.
     """
     rows = silver.where(F.col("diagnosis_code").isNotNull() & ~F.isnan("billed_amount"))
-    margin = 2.0 * (1.0 - q)
-    stats = rows.groupBy("diagnosis_code").agg(
-        F.count(F.lit(1)).alias("code_claims"),
-        F.percentile_approx("billed_amount", max(0.0, q - margin), accuracy).alias("_floor"),
-    ).withColumn("_from_top", F.col("code_claims") - F.ceil(F.col("code_claims") * F.lit(q)) + F.lit(1))
-    candidates = rows.join(stats, "diagnosis_code").where(
-        (F.col("code_claims") <= small_group) | (F.col("billed_amount") >= F.col("_floor")))
-    amounts = candidates.groupBy("diagnosis_code", "billed_amount", "_from_top").agg(F.count(F.lit(1)).alias("_n"))
-    from_top = Window.partitionBy("diagnosis_code").orderBy(F.desc("billed_amount")).rowsBetween(
-        Window.unboundedPreceding, 0)
-    thresholds = (
-        amounts.withColumn("_seen", F.sum("_n").over(from_top))
-        .where(F.col("_seen") >= F.col("_from_top"))
-        .groupBy("diagnosis_code").agg(F.max("billed_amount").alias("threshold"))
-    )
+    thresholds = exact_quantile(rows, ["diagnosis_code"], "billed_amount", q, "threshold").withColumnRenamed(
+        "n", "code_claims")
     return (
-        candidates.join(thresholds, "diagnosis_code")
+        rows.join(thresholds, "diagnosis_code")
         .where(F.col("billed_amount") > F.col("threshold"))
         .select("claim_id", "diagnosis_code", "provider_npi", "billed_amount", "threshold", "code_claims")
     )
