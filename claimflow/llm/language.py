@@ -72,7 +72,8 @@ def fit(docs: DataFrame, per_language: int = 2000, key: str = "doc_id") -> Langu
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.col(key).alias("_key"))
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("_share"))
     place = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.join(share, "lang").where(place < F.col("_share")).select("lang", "text")
+    # One row per language; the model holds far more for each on the driver.
+    chosen = labelled.join(F.broadcast(share), "lang").where(place < F.col("_share")).select("lang", "text")
     table = (chosen.mapInArrow(_count, "lang string, feature long, n long")
              .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(table["lang"].to_pylist()))
