@@ -7,8 +7,8 @@
 2. Documents with equal sets collapse to the smallest id at once, so thousands
    of exact copies cost one row each and never form pairs.
 3. Registers are cut into bands. Documents that share a band are candidates:
-   first each with the band's smallest document; later only pairs whose
-   documents are still in different components.
+   first each with the band's smallest document; later those still in different
+   components, if they also share one of their rarest shingles.
 4. A pair's similarity is estimated from its registers, corrected for chance
    collisions, and pairs that come near the limit are decided on the full sets.
 
@@ -113,6 +113,31 @@ def _confirmed(pairs: DataFrame, registers: DataFrame, sets: DataFrame, similari
     ).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _rare_partners(rows: DataFrame, similarity_percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that may reach the similarity.
+
+    ``rows`` has node, component and items (the full set). Two sets that similar
+    share one of the rarest items of each, rarest first up to the share in which
+    they may differ. A passage that many documents hold is not rare, so it pairs
+    none of them, and items of one set alone use up its places.
+    """
+    items = rows.select("node", F.explode("items").alias("item"))
+    shared = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = items.join(shared, "item").groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("n", "item"))).alias("shared"))
+    places = F.size("shared") - F.floor((F.col("size") * similarity_percent + 99) / 100) + 1
+    rare = rows.select("node", "component", F.size("items").alias("size")).join(ordered, "node").withColumn(
+        "places", places.cast("int")).where("places > 0").select(
+        "node", "component", "size", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("rare")).select(
+        "node", "component", "size", F.col("rare.item").alias("item"))
+    met = rare.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = rare.join(met.select("item"), "item")
+    a, b = rare.alias("a"), rare.alias("b")
+    alike = F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * similarity_percent
+    return a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.component") < F.col("b.component")) & alike).select(
+        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80) -> DataFrame:
     """Group documents (``doc_id``, ``text``) linked by similar shingle sets.
 
@@ -155,10 +180,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     placed = members.select("bucket", F.col("doc_id").alias("node")).join(component, "node")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
-    open_rows = placed.join(mixed, "bucket")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))).select(
-        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    apart = placed.join(mixed, "bucket").select("node", "component").distinct()
+    across = _rare_partners(apart.join(sets.withColumnRenamed("doc_id", "node"), "node"), similarity_percent)
     rest = stored(_confirmed(across.join(stars, ["a", "b"], "left_anti"), registers, sets, similarity_percent), "links")
     if not rest.isEmpty():
         component = connected_components(nodes, links.unionByName(rest))

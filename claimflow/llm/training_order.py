@@ -156,7 +156,8 @@ def training_order(docs: DataFrame, tokenizer_json: str, separator: int, length:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset"))
     slot = _slot(F.col("seq") + F.col("_offset"), total, key)
-    placed = rows.join(offsets, "part").select(slot.alias("slot"), "doc_ids", "tokens")
+    # One row per task of the first step: at most a few MB.
+    placed = rows.join(F.broadcast(offsets), "part").select(slot.alias("slot"), "doc_ids", "tokens")
     shard = F.floor(F.col("slot") / shard_rows).cast("int")
     return placed.select(shard.alias("shard"), (F.col("slot") % shard_rows).cast("int").alias("row"), "slot", "doc_ids",
                          "tokens").repartitionById(max(1, -(-total // shard_rows)), F.col("shard")).sortWithinPartitions(
