@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import (decontamination, language, mixing, near_duplicates, posting_lists, sentence_spans,
-                           token_counts, training_order, url_reputation)
+from claimflow.llm import (decontamination, language, mixing, near_duplicates, posting_lists, repeated_bytes,
+                           sentence_spans, token_counts, training_order, url_reputation)
 from claimflow.plans.tables import load
 
 #: URLs that are always allowed or blocked, by host and path; the longest wins.
@@ -26,6 +26,11 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of an earlier place?"""
+    return repeated_bytes.remove_repeated_bytes(load(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be used? A page's outcome is bad if the document that its
     URL numbers is labelled toxic or of low quality."""
