@@ -100,4 +100,5 @@ def round_half_up(c: Column, scale: int = 2) -> Column:
 
 def pct(part: Column, whole: Column) -> Column:
     """part / whole x 100, NULL when whole is 0 or NULL."""
-    return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
+    # Multiplied first: 23 of 160 is exactly 14.375 and rounds up to 14.38.
+    return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))

@@ -197,7 +197,9 @@ def approx_unique_patients(silver: DataFrame, lg_config_k: int = 14) -> DataFram
         F.hll_sketch_agg("patient_id", lg_config_k).alias("_sketch"),
     ).select(
         "provider_npi", "year", "month", "claims",
-        F.hll_sketch_estimate("_sketch").cast("double").alias("approx_patients"),
+        # A merged sketch is read from its registers alone, so the estimate does
+        # not depend on the order in which patients came.
+        F.hll_sketch_estimate(F.hll_union("_sketch", "_sketch")).cast("double").alias("approx_patients"),
     )
 
 

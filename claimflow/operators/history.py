@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.parse import pct, round_half_up, run_date_of, strict_date, to_double, to_timestamp
 from claimflow.operators.claims import cast_claims, clean_claims, keep_valid, only_claims
 from claimflow.schemas import CLAIM_RECORD_FIELDS, CLAIM_STATUSES
-from claimflow.sinks.tables import append_table
+from claimflow.sinks.tables import replace_partitions
 
 #: Business fields whose changes the claim change log reports, in order.
 TRACKED_FIELDS = [
@@ -132,10 +132,12 @@ def rejects(bronze: DataFrame) -> DataFrame:
     )
 
 
-def write_quarantine(bronze: DataFrame, path: str) -> None:
-    """Append every rejected record, with its reasons, to the quarantine
-    table at ``path``, partitioned by the run date of its landing file."""
-    append_table(rejects(bronze).withColumn("run_date", run_date_of("source_file")), path, ["run_date"])
+def write_quarantine(spark: SparkSession, bronze: DataFrame, path: str) -> None:
+    """Store every rejected record, with its reasons, in the quarantine table at
+    ``path``, partitioned by the run date of its landing file. The run dates of
+    ``bronze`` are replaced, so a rerun stores each record once."""
+    day = run_date_of("source_file").alias("run_date")
+    replace_partitions(spark, rejects(bronze).select("*", day), path, ["run_date"], bronze.select(day).distinct())
 
 
 def rejects_by_reason(bronze: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ RISK_FEATURES = ["provider_npi", "diagnosis_code", "procedure_code", "insurance_
 def _risk_frame(silver: DataFrame) -> DataFrame:
     return silver.select(
         "claim_id", "claim_status", "provider_npi", "diagnosis_code", "procedure_code", "insurance_plan",
-        "billed_amount", F.col("is_denied").cast("double").alias("label"),
+        "billed_amount", (F.col("claim_status") == "DENIED").cast("double").alias("label"),
         F.when(F.isnan("billed_amount"), F.lit(0.0)).otherwise(F.log1p("billed_amount")).alias("log_billed"),
     ).fillna("unknown", subset=["provider_npi", "diagnosis_code", "procedure_code", "insurance_plan"])
 
@@ -54,21 +54,21 @@ def denial_risk(silver: DataFrame) -> DataFrame:
     return score_denial_risk(model, silver.where(F.col("claim_status") == F.lit("PENDING")))
 
 
-def cost_forecast(silver: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def cost_forecast(silver: DataFrame, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months of claims and billed cost per diagnosis, from
-    a least-squares linear trend over its last ``history`` calendar months
-    (months without claims count as zero), floored at zero."""
+    a least-squares linear trend over all calendar months since the first claim
+    (months without claims count as zero), floored at zero. Claims billed NaN are
+    counted but add no cost."""
     monthly = (
-        silver.where(F.col("diagnosis_code").isNotNull() & ~F.isnan("billed_amount"))
+        silver.where(F.col("diagnosis_code").isNotNull())
         .groupBy("diagnosis_code", (F.year("service_date") * 12 + F.month("service_date") - 1).alias("m"))
-        .agg(F.count(F.lit(1)).alias("claims"), F.sum("billed_amount").alias("billed"))
+        .agg(F.count(F.lit(1)).alias("claims"), F.coalesce(F.sum(F.when(~F.isnan("billed_amount"), F.col("billed_amount"))), F.lit(0.0)).alias("billed"))
     )
-    last = monthly.agg(F.max("m")).first()[0]
+    first, last = monthly.agg(F.min("m"), F.max("m")).first()
     if last is None:
         return silver.sparkSession.createDataFrame(
             [], "diagnosis_code string, year int, month int, forecast_claims double, forecast_billed double, "
                 "history_months int")
-    first = last - history + 1
     codes = monthly.select("diagnosis_code").distinct()
     grid = codes.select("diagnosis_code", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("m"))
     filled = grid.join(monthly, ["diagnosis_code", "m"], "left").fillna(0, subset=["claims", "billed"])
@@ -89,18 +89,33 @@ def cost_forecast(silver: DataFrame, horizon: int = 3, history: int = 12) -> Dat
 
 
 def billing_anomalies(silver: DataFrame, threshold: float = 3.0, min_peers: int = 5) -> DataFrame:
-    """Per claim: z-score of log billed amount within its diagnosis and
-    procedure peer group, the provider's mean z-score, and a flag when the
-    claim is more than ``threshold`` deviations out in a group of at least
-    ``min_peers`` claims."""
-    rows = silver.where(~F.isnan("billed_amount")).withColumn("_log", F.log("billed_amount"))
-    peers = rows.groupBy("diagnosis_code", "procedure_code").agg(
-        F.count(F.lit(1)).alias("peer_claims"), F.avg("_log").alias("_mean"), F.stddev_pop("_log").alias("_sd"))
-    scored = rows.join(peers, ["diagnosis_code", "procedure_code"], "left").withColumn(
-        "z_score", F.when(F.col("_sd") > 0, (F.col("_log") - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0)))
-    provider = scored.groupBy("provider_npi").agg(F.avg("z_score").alias("provider_mean_z"))
-    return scored.join(provider, "provider_npi", "left").select(
-        "claim_id", "provider_npi", "diagnosis_code", "procedure_code", "billed_amount", "peer_claims",
-        F.exp("_mean").alias("peer_typical_billed"), "z_score", "provider_mean_z",
-        ((F.abs("z_score") > threshold) & (F.col("peer_claims") >= min_peers)).alias("is_anomaly"),
+    """Per claim: z-score of its log billed amount among its peers, the provider's
+    mean z-score, and a flag when the claim is more than ``threshold`` deviations
+    out.
+
+    Peers are the claims of one diagnosis and procedure; if fewer than
+    ``min_peers`` of them differ in amount at all, those of the diagnosis, and else
+    all claims. NULL codes are a code of their own. A claim billed NaN has no score.
+    """
+    rows = silver.withColumn("_log", F.when(~F.isnan("billed_amount"), F.log("billed_amount")))
+    scored, groups = rows, []
+    for number, keys in enumerate((["diagnosis_code", "procedure_code"], ["diagnosis_code"], [])):
+        group = F.struct(F.count("_log").alias("claims"), F.avg("_log").alias("mean"), F.stddev_pop("_log").alias("sd"))
+        peers = rows.groupBy(*[F.col(k).alias(f"_{number}_{k}") for k in keys]).agg(group.alias(f"_peers{number}"))
+        if keys:
+            scored = scored.join(peers, [F.col(k).eqNullSafe(F.col(f"_{number}_{k}")) for k in keys], "left")
+        else:
+            overall = peers.first()[0]
+            scored = scored.withColumn(f"_peers{number}", F.struct(
+                F.lit(overall.claims).alias("claims"), F.lit(overall.mean).alias("mean"), F.lit(overall.sd).alias("sd")))
+        usable = (F.col(f"_peers{number}.claims") >= min_peers) & (F.col(f"_peers{number}.sd") > 0)
+        groups.append(F.when(usable, F.col(f"_peers{number}")) if keys else F.col(f"_peers{number}"))
+    z = F.when(F.col("_peers.sd") > 0, (F.col("_log") - F.col("_peers.mean")) / F.col("_peers.sd")).otherwise(
+        F.when(F.col("_log").isNotNull(), 0.0))
+    scored = scored.withColumn("_peers", F.coalesce(*groups)).withColumn("z_score", z)
+    provider = scored.groupBy(F.col("provider_npi").alias("_npi")).agg(F.avg("z_score").alias("provider_mean_z"))
+    return scored.join(provider, F.col("provider_npi").eqNullSafe(F.col("_npi")), "left").select(
+        "claim_id", "provider_npi", "diagnosis_code", "procedure_code", "billed_amount",
+        F.col("_peers.claims").alias("peer_claims"), F.exp("_peers.mean").alias("peer_typical_billed"), "z_score",
+        "provider_mean_z", F.coalesce(F.abs("z_score") > threshold, F.lit(False)).alias("is_anomaly"),
     )

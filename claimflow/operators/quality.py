@@ -115,7 +115,12 @@ def score(report: DataFrame, threshold: float = 90.0) -> DataFrame:
 
 
 class QualityGateClosed(RuntimeError):
-    """Raised when the quality score is below the gate threshold."""
+    """Raised when the quality score is below the gate threshold; ``run`` is what
+    the run reports."""
+
+    def __init__(self, run):
+        super().__init__(f"quality gate closed at {run.dq_score:g} %")
+        self.run = run
 
 
 def critical_checks(typed: DataFrame) -> DataFrame:

@@ -218,13 +218,13 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver, then rebuild the three gold tables; one row per gold
-    table with its stored row count."""
+    """Build silver, then rebuild all gold tables; one row per summary table
+    with its stored row count."""
     silver_path = work_dir(spark, "silver")
     gold_root = work_dir(spark, "gold")
     jobs.run_silver(spark, f"{data_dir.rstrip('/')}/claim_records.parquet", silver_path)
     counts = jobs.run_gold(spark, silver_path, gold_root)
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+    return spark.createDataFrame([(name, counts[name]) for name in gold.SUMMARY_TABLES], "table_name string, row_count bigint")
 
 
 def silver_partition_read(spark: SparkSession, data_dir: str, first: str = "2024-01",

@@ -10,9 +10,8 @@ those holding the old versions of updated keys. The merged rows of those
 partitions are checkpointed (lineage cut, so a lost executor recomputes from
 the checkpoint, not from the table being replaced), then written back with
 dynamic partition overwrite, so untouched partitions are never read or
-rewritten. When a merge would leave a partition empty, which dynamic
-overwrite cannot express, the whole table is rewritten from the checkpoint
-instead. A table has a single writer at a time; the replacement of several
+rewritten. A partition that a merge leaves without rows is overwritten by
+itself with nothing. A table has a single writer at a time; the replacement of several
 partitions is not atomic across partitions, and a failed write is repaired
 by rerunning the same batch, which is idempotent.
 """
@@ -23,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimflow.operators.dedup import latest_per_key
 from claimflow.session import checkpoint_root
@@ -33,14 +33,14 @@ class DuplicateKeyError(ValueError):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (a Spark success marker or
-    any data file)."""
+    """True when ``path`` holds data files or partitions; a success marker
+    alone, as an empty load leaves it, is no table yet."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or len(fs.listStatus(hpath)) > 0
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str]):
@@ -66,9 +66,12 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-               merge_schema: bool = False) -> DataFrame:
+               merge_schema: bool = False, empty: StructType | None = None) -> DataFrame:
     """Read a table, restoring the declared column order (partition columns
-    come back last from storage); columns beyond the declared ones follow."""
+    come back last from storage); columns beyond the declared ones follow. With
+    ``empty``, a table that no load has filled yet reads as no rows of that schema."""
+    if empty is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], empty)
     df = spark.read.option("mergeSchema", merge_schema).parquet(path)
     if columns is None:
         return df
@@ -91,8 +94,12 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str],
     Without ``version_col`` an update always replaces the stored row. With
     it, a stored row is replaced only by a strictly newer version (NULL
     counts oldest), so replaying or reordering batches cannot regress a row.
-    New update columns widen the result; target rows get NULL in them.
+    New update columns widen the result; target rows get NULL in them. A matched
+    row keeps what it stored in columns that the updates lack.
     """
+    kept = [c for c in target.columns if c not in updates.columns]
+    if kept:
+        updates = updates.join(target.select(*keys, *kept), list(keys), "left")
     side = "_merge_side"
     both = target.withColumn(side, F.lit(0)).unionByName(updates.withColumn(side, F.lit(1)),
                                                          allowMissingColumns=True)
@@ -113,7 +120,7 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
     matched rows replaced whole (or only by newer versions when
     ``version_col`` is set), new keys inserted, nothing deleted.
 
-    Returns how the table was written: 'created', 'partitions' or 'full'.
+    Returns how the table was written: 'created' or 'partitions'.
     ``materialized`` says the caller already cut the batch's lineage.
     """
     checkpoint_root(spark)
@@ -123,7 +130,8 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
         updates = updates.checkpoint(eager=True)
     assert_unique_keys(updates, keys)
     if not table_exists(spark, path):
-        write_partitioned(updates.select(*(columns or updates.columns)), path, partition_by)
+        if not updates.isEmpty():
+            write_partitioned(updates.select(*(columns or updates.columns)), path, partition_by)
         return "created"
     target = read_table(spark, path, columns, merge_schema=True)
     update_keys = updates.select(*keys)
@@ -133,38 +141,48 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
         .distinct()
     )
     # The touched-partition list has at most one row per partition of the
-    # table, so it is small enough to broadcast; the join on partition
-    # columns lets Spark prune the target scan to those partitions.
-    target_touched = target.join(F.broadcast(touched), list(partition_by), "left_semi")
+    # table, so it is small enough to broadcast.
+    target_touched = in_partitions(target, F.broadcast(touched), partition_by)
     merged = merge_rows(target_touched, updates, keys, version_col)
     if columns is not None:
         extra = [c for c in merged.columns if c not in columns]
         merged = merged.select(*[c for c in columns if c in merged.columns], *extra)
-    return replace_partitions(spark, merged, path, partition_by, touched, target)
+    return replace_partitions(spark, merged, path, partition_by, touched)
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str],
-                       touched: DataFrame, target: DataFrame | None = None) -> str:
+                       touched: DataFrame) -> str:
     """Make each ``touched`` partition of the table at ``path`` hold exactly
-    the matching ``rows``; other partitions stay as they are. A touched
-    partition without rows disappears.
+    the matching ``rows``; other partitions stay as they are.
 
     ``rows`` is checkpointed first, so the write never reads the partitions
-    it replaces. Returns 'partitions' or 'full' (see the module notes).
+    it replaces. Returns 'created' or 'partitions'.
     """
     checkpoint_root(spark)
     rows = rows.checkpoint(eager=True)
+    filled = not rows.isEmpty()
     if not table_exists(spark, path):
-        write_partitioned(rows, path, partition_by)
+        if filled:
+            write_partitioned(rows, path, partition_by)
         return "created"
-    emptied = touched.join(rows.select(*partition_by).distinct(), list(partition_by), "left_anti")
-    if emptied.limit(1).count() == 0:
+    stored = spark.read.parquet(path).select(*partition_by).distinct()
+    emptied = in_partitions(
+        in_partitions(stored, F.broadcast(touched), partition_by), rows.select(*partition_by).distinct(), partition_by,
+        "left_anti").select(*[F.col(c).cast("string") for c in partition_by]).collect()
+    if filled:
         (_writer(rows, partition_by).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(path))
-        return "partitions"
-    if target is None:
-        target = spark.read.option("mergeSchema", True).parquet(path)
-    untouched = target.join(F.broadcast(touched), list(partition_by), "left_anti")
-    full = untouched.unionByName(rows, allowMissingColumns=True).checkpoint(eager=True)
-    write_partitioned(full, path, partition_by)
-    return "full"
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    # Spark writes no file for a partitioned table without rows.
+    nothing = rows.drop(*partition_by).limit(0).withColumn("_none", F.lit(0))
+    for partition in emptied:
+        folder = "/".join(names.getPartitionPathString(c, partition[c]) for c in partition_by)
+        nothing.write.partitionBy("_none").mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    return "partitions"
+
+
+def in_partitions(rows: DataFrame, partitions: DataFrame, partition_by: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The ``rows`` in (or, with ``left_anti``, outside) the given partitions;
+    NULL partition values match each other."""
+    named = partitions.select(*[F.col(c).alias(f"_partition_{c}") for c in partition_by])
+    return rows.join(named, [F.col(c).eqNullSafe(F.col(f"_partition_{c}")) for c in partition_by], how)

@@ -18,6 +18,7 @@ from claimflow.operators.conform import conform, conform_batches
 from claimflow.operators import quality
 from claimflow.plans import daily
 from claimflow.schemas import CLAIM_RECORD_SCHEMA
+from claimflow.operators.quality import QualityGateClosed
 from claimflow.sources.listing import MissingInputFiles
 from tests.rows import claim, claims_df
 
@@ -95,12 +96,15 @@ def test_daily_run_gates_gold_and_retries_cleanly(spark):
     first = daily.run_daily(spark, root, lake, "2024-01-01", threshold=80.0)
     assert (first.bronze_rows, first.silver_rows, first.rules_passed, first.gold_published) == (2, 2, 5, True)
     gold_rows = spark.read.parquet(f"{lake.gold}/claims_summary").count()
-    second = daily.run_daily(spark, root, lake, "2024-01-02", threshold=80.0)
+    with pytest.raises(QualityGateClosed) as closed:
+        daily.run_daily(spark, root, lake, "2024-01-02", threshold=80.0)
+    second = closed.value.run
     assert (second.silver_rows, second.rules_passed, second.gold_published) == (3, 4, False)
     assert spark.read.parquet(f"{lake.gold}/claims_summary").count() == gold_rows
 
-    again = daily.run_daily(spark, root, lake, "2024-01-02", threshold=80.0)
-    assert again == second
+    with pytest.raises(QualityGateClosed) as again:
+        daily.run_daily(spark, root, lake, "2024-01-02", threshold=80.0)
+    assert again.value.run == second
     assert spark.read.parquet(lake.bronze).count() == 3
     history = daily.quality_history(spark, lake)
     assert history.count() == 12
@@ -135,6 +139,7 @@ def test_views_answer_sql(spark):
     jobs.run_silver(spark, bronze, silver)
     jobs.run_gold(spark, silver, gold_root)
     names = views.register_views(spark, silver, gold_root, prefix="t_")
-    assert names == ["t_silver_claims", "t_claims_summary", "t_provider_scorecard", "t_diagnosis_trends"]
+    assert names == ["t_silver_claims", "t_claims_summary", "t_provider_scorecard", "t_diagnosis_trends",
+                     "t_monthly_diagnosis_provider"]
     row = spark.sql("SELECT total_claims, total_denials, denial_rate_pct FROM t_provider_scorecard").first()
     assert (row.total_claims, row.total_denials, row.denial_rate_pct) == (2, 1, 50.0)

@@ -21,7 +21,7 @@ def test_forecast_extends_a_linear_trend(spark):
         month = dt.date(2024, 1 + i, 1) if i < 12 else None
         for j in range(2 + i):
             rows.append((f"c{i}-{j}", "APPROVED", "N", "E11.9", "1", "P", 100.0, 0, month))
-    out = {(r.year, r.month): r for r in models.cost_forecast(_silver(spark, rows), 3, 12).collect()}
+    out = {(r.year, r.month): r for r in models.cost_forecast(_silver(spark, rows), 3).collect()}
     assert sorted(out) == [(2025, 1), (2025, 2), (2025, 3)]
     assert math.isclose(out[(2025, 1)].forecast_claims, 14.0, rel_tol=1e-9)
     assert math.isclose(out[(2025, 3)].forecast_billed, 1600.0, rel_tol=1e-9)
