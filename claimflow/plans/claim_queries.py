@@ -250,7 +250,7 @@ def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month claim and cost forecast per diagnosis."""
-    return models.cost_forecast(silver(spark, data_dir), 3, 12)
+    return models.cost_forecast(silver(spark, data_dir), 3)
 
 
 def billing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
