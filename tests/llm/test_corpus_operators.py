@@ -141,14 +141,12 @@ def test_sequences_hold_all_texts_in_a_full_order(docs, corpus, empty):
     rows = training_order.training_order(docs, text, 50256, length=64, shard_rows=50).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
     assert all(r.slot == r.shard * 50 + r.row and len(r.tokens) == 128 for r in rows)
-    back = np.argsort(training_order.permute(np.arange(len(rows)), len(rows), 1)[np.arange(len(rows))])
     by_slot = {r.slot: np.frombuffer(r.tokens, dtype="<u2") for r in rows}
     slots = training_order.permute(np.arange(len(rows)), len(rows), 1)
     stream = np.concatenate([by_slot[s] for s in slots.tolist()])
     library, texts = Tokenizer.from_str(text), []
     for part in np.split(stream, np.flatnonzero(stream == 50256)):
         texts.append(library.decode(part[part != 50256].tolist()))
-    assert len(back) == len(rows)
     assert sorted(t for t in texts if t) == sorted(t for _, t, *_ in corpus if t)
     assert training_order.training_order(empty, text, 50256).count() == 0
 
