@@ -7,8 +7,10 @@
 2. Documents with equal sets collapse to the smallest id at once, so thousands
    of exact copies cost one row each and never form pairs.
 3. Registers are cut into bands. Documents that share a band are candidates:
-   first each with the band's smallest document; later only pairs whose
-   documents are still in different components.
+   first each with the band's smallest document, its leader. Documents of one
+   leader that are still in different components then meet in blocks of bounded
+   size, which return only the links that connect components. So the rows grow
+   with the documents and not with their pairs.
 4. A pair's similarity is estimated from its registers, corrected for chance
    collisions, and pairs that come near the limit are decided on the full sets.
 
@@ -40,6 +42,8 @@ COLLISION = 2.0 ** -MANTISSA_BITS / 3
 #: Pairs are dropped unseen only if the estimate is this far below the limit
 #: (over six standard deviations of the estimate).
 SLACK = 0.2
+#: Shingles in one part of a large group; a block compares two parts.
+PART_SHINGLES = 1 << 18
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)
 _XOR, _FACTOR = _SEEDS[:REGISTERS, None], _SEEDS[REGISTERS:, None] | np.uint32(1)
 
@@ -113,6 +117,60 @@ def _confirmed(pairs: DataFrame, registers: DataFrame, sets: DataFrame, similari
     ).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
+def _connect(similarity_percent: int):
+    """For ``applyInArrow``: links between the texts of a block that are similar
+    and connect components which are still separate."""
+
+    def run(table: pa.Table) -> pa.Table:
+        component = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        part = table["part"].to_numpy()
+        within = table["low"][0] == table["high"][0]
+        registers = np.frombuffer(b"".join(table["registers"].to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
+        sets = table["items"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        ends = np.cumsum(sizes)
+        distinct, items = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        known = np.zeros(len(distinct), dtype=np.int32)
+        src, dst = [], []
+        for i in range(len(sizes)):
+            others = np.flatnonzero((component[i + 1:] != component[i]) & (within | (part[i + 1:] != part[i]))) + i + 1
+            others = others[estimate(registers[others], registers[i]) >= similarity_percent / 100 - SLACK]
+            if not len(others):
+                continue
+            own = items[ends[i] - sizes[i]:ends[i]]
+            known[own] = 1
+            shared = np.add.reduceat(known[items], ends - sizes)[others]
+            known[own] = 0
+            for j in others[shared * 100 >= (sizes[i] + sizes[others] - shared) * similarity_percent]:
+                if component[j] != component[i]:
+                    src.append(i)
+                    dst.append(j)
+                    component[component == component[j]] = component[i]
+        return pa.table({"src": table["node"].take(pa.array(src, pa.int64())),
+                         "dst": table["node"].take(pa.array(dst, pa.int64()))})
+
+    return run
+
+
+def _links_across(stars: DataFrame, component: DataFrame, registers: DataFrame, sets: DataFrame,
+                  similarity_percent: int) -> DataFrame:
+    """Links that connect different components among the documents of a leader."""
+    sizes = registers.select(F.col("doc_id").alias("node"), "n_shingles")
+    placed = stars.select(F.col("a").alias("leader"), F.col("b").alias("node")).join(component.join(sizes, "node"), "node")
+    mixed = placed.groupBy("leader").agg(
+        F.min("component").alias("_first"), F.max("component").alias("_last"),
+        F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts")).where("_first < _last").select("leader", "parts")
+    rows = placed.drop("n_shingles").join(mixed, "leader").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    for table, column in ((registers, "registers"), (sets, "items")):
+        rows = rows.join(table.select(F.col("doc_id").alias("node"), column), "node")
+    blocks = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "leader", F.least("part", "_other").alias("low"), F.greatest("part", "_other").alias("high"),
+        "part", "node", "component", "registers", "items")
+    id_type = dict(component.dtypes)["node"]
+    return blocks.groupBy("leader", "low", "high").applyInArrow(
+        _connect(similarity_percent), f"src {id_type}, dst {id_type}")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent: int = 80) -> DataFrame:
     """Group documents (``doc_id``, ``text``) linked by similar shingle sets.
 
@@ -134,7 +192,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
     filled = sketches.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     classes = filled.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("rep"))
     distinct = filled.join(classes.select(F.col("rep").alias("doc_id"), "n_shingles", "set_key"),
-                           ["doc_id", "n_shingles", "set_key"]).select("doc_id", "registers").dropDuplicates(["doc_id"])
+                           ["doc_id", "n_shingles", "set_key"]).select("doc_id", "n_shingles", "registers").dropDuplicates(["doc_id"])
     width = 2 * ROWS
     banded = distinct.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("registers", i * width + 1, F.lit(width)))
@@ -147,19 +205,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_percent:
         "doc_id", _shingle_column(shingle_words, F.col("text")).alias("items")).dropDuplicates(["doc_id"]), "sets")
     registers = distinct.join(candidates, "doc_id")
 
-    stars = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = stored(members.where("doc_id <> leader").select(
+        F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
     links = stored(_confirmed(stars, registers, sets, similarity_percent), "star-links")
     nodes = candidates.withColumnRenamed("doc_id", "node")
     component = stored(connected_components(nodes, links), "star-components")
 
-    placed = members.select("bucket", F.col("doc_id").alias("node")).join(component, "node")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("bucket")
-    open_rows = placed.join(mixed, "bucket")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))).select(
-        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-    rest = stored(_confirmed(across.join(stars, ["a", "b"], "left_anti"), registers, sets, similarity_percent), "links")
+    rest = stored(_links_across(stars, component, registers, sets, similarity_percent), "links")
     if not rest.isEmpty():
         component = connected_components(nodes, links.unionByName(rest))
 

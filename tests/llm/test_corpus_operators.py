@@ -92,6 +92,28 @@ def test_near_duplicates_equal_brute_force(docs, corpus, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("part_shingles", [1 << 18, 700])
+def test_a_large_group_of_near_copies_loses_no_link(spark, monkeypatch, part_shingles):
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part_shingles)
+    rng = random.Random(11)
+    base, rows = _sentence(rng, 60).split(), []
+    for doc in range(150):  # made-up copies, each with a few words of its own
+        words = list(base)
+        for at in rng.sample(range(60), rng.randint(1, 9)):
+            words[at] = f"w{doc % 50}x{at}"
+        rows.append((doc, " ".join(words)))
+    sets = [{tuple(t.lower().split()[k:k + 2]) for k in range(59)} for _, t in rows]
+    group = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 2).collect()} == dict(enumerate(group))
+
+
 def test_repeated_sentences_go_and_first_ones_stay(docs, corpus, empty):
     found = {r.doc_id: r for r in sentence_spans.remove_repeated_spans(docs).collect()}
     passage = corpus[33][1][len(corpus[5][1]) + 1:]
