@@ -17,7 +17,7 @@ from claimflow.operators.claims import (
 )
 from claimflow.functions.parse import to_timestamp
 from claimflow.operators.dedup import distinct_on, latest_per_key
-from claimflow.operators import history, models, networks
+from claimflow.operators import care, development, history, models, networks
 from claimflow.operators import quality
 from claimflow.plans import jobs, views
 from claimflow.plans.tables import claim_records, silver
@@ -278,3 +278,28 @@ def claim_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_name_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """One canonical provider name per NPI."""
     return history.canonical_provider_names(claim_records(spark, data_dir))
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's claims grouped into episodes of care."""
+    return care.care_episodes(silver(spark, data_dir), 30)
+
+
+def diagnosis_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which diagnoses occur together in the same patients?"""
+    return care.comorbidity(silver(spark, data_dir))
+
+
+def duplicate_billing_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services billed under more than one claim id."""
+    return care.duplicate_billing(silver(spark, data_dir))
+
+
+def claims_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each service month grew as late claims and corrections arrived."""
+    return development.development_triangle(claim_records(spark, data_dir))
+
+
+def unreported_claims_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claims and how much billing are still to come?"""
+    return development.unreported_reserve(claims_development_triangle(spark, data_dir))

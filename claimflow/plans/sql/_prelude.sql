@@ -131,4 +131,21 @@ patients_current AS (
                 meta.version_id DESC NULLS LAST) AS rn
         FROM patient_records
     ) WHERE rn = 1
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(
+        (SELECT min(date_trunc('month', service_date)) FROM valid_claims)::TIMESTAMP,
+        (SELECT max(date_trunc('month', ingested_at)) FROM typed_claims)::TIMESTAMP, INTERVAL 1 MONTH)) AS DATE) AS as_of_month
+),
+claims_development AS (
+    SELECT service_month, as_of_month, CAST(date_diff('month', service_month, as_of_month) AS INTEGER) AS dev_months,
+           count(*) AS claims, sum(CASE WHEN isnan(billed_amount) THEN 0 ELSE billed_amount END) AS total_billed
+    FROM (
+        SELECT as_of_month, CAST(date_trunc('month', service_date) AS DATE) AS service_month, billed_amount,
+               row_number() OVER (PARTITION BY as_of_month, claim_id ORDER BY ingested_at DESC,
+                   date_trunc('month', service_date) DESC,
+                   CASE WHEN isnan(billed_amount) THEN 0 ELSE billed_amount END DESC) AS rn
+        FROM calendar JOIN valid_claims ON ingested_at < as_of_month + INTERVAL 1 MONTH
+    ) WHERE rn = 1 AND service_month <= as_of_month
+    GROUP BY service_month, as_of_month
 )
