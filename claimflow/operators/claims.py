@@ -39,6 +39,9 @@ TYPED_COLUMNS = [
     "billed_amount", "approved_amount", "patient_responsibility", "ingested_at",
 ]
 
+#: Free text of a claim, at times several KB long.
+DESCRIPTIONS = ("diagnosis_description", "procedure_description")
+
 
 def only_claims(raw: DataFrame) -> DataFrame:
     """Records whose resource type is exactly 'Claim' (case matters)."""
@@ -128,11 +131,24 @@ def redact(df: DataFrame, columns: Sequence[str] = ("patient_name", "patient_dob
     return df.withColumns({c: F.lit(token) for c in columns})
 
 
+def version_tie_breakers(typed: DataFrame) -> list[str]:
+    """Columns that choose between versions of a claim with one ingestion time, the
+    long descriptions last: they decide only between versions alike in all else."""
+    columns = [c for c in typed.columns if c not in ("claim_id", "ingested_at")]
+    return sorted(columns, key=lambda c: c in DESCRIPTIONS)
+
+
 def finish_silver(typed: DataFrame) -> DataFrame:
     """Validity filter, newest valid version per claim, redaction and the
     silver projection, applied to rows typed by ``cast_claims``."""
-    current = latest_per_key(keep_valid(typed), ["claim_id"], "ingested_at")
-    return redact(current).select(*SILVER_COLUMNS)
+    current = redact(latest_per_key(keep_valid(typed), ["claim_id"], "ingested_at", version_tie_breakers(typed)))
+    return current.select([c for c in SILVER_COLUMNS if c in current.columns])
+
+
+def claim_facts(bronze: DataFrame) -> DataFrame:
+    """Silver without the two descriptions, which are then neither read nor
+    shuffled. All other columns hold the same values as in silver."""
+    return finish_silver(cast_claims(only_claims(bronze)).drop(*DESCRIPTIONS))
 
 
 def clean_claims(bronze: DataFrame) -> DataFrame:

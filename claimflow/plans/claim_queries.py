@@ -20,7 +20,7 @@ from claimflow.operators.dedup import distinct_on, latest_per_key
 from claimflow.operators import care, development, history, models, networks
 from claimflow.operators import quality
 from claimflow.plans import jobs, views
-from claimflow.plans.tables import claim_records, silver
+from claimflow.plans.tables import claim_records, silver, silver_facts
 from claimflow.session import work_dir
 
 
@@ -55,7 +55,7 @@ def claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.provider_scorecard(silver(spark, data_dir))
+    return gold.provider_scorecard(silver_facts(spark, data_dir))
 
 
 def diagnosis_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,35 +63,35 @@ def diagnosis_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_diagnosis_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.monthly_diagnosis_provider(silver(spark, data_dir))
+    return gold.monthly_diagnosis_provider(silver_facts(spark, data_dir))
 
 
 def overall_denial_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.overall_denial_rate(silver(spark, data_dir))
+    return reports.overall_denial_rate(silver_facts(spark, data_dir))
 
 
 def patient_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.patient_claim_history(silver(spark, data_dir))
+    return reports.patient_claim_history(silver_facts(spark, data_dir))
 
 
 def top_patients_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_patients_by_cost(silver(spark, data_dir), 100)
+    return reports.top_patients_by_cost(silver_facts(spark, data_dir), 100)
 
 
 def diagnosis_cost_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.diagnosis_cost_rolling(silver(spark, data_dir))
+    return reports.diagnosis_cost_rolling(silver_facts(spark, data_dir))
 
 
 def month_over_month_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.month_over_month_cost(silver(spark, data_dir))
+    return reports.month_over_month_cost(silver_facts(spark, data_dir))
 
 
 def provider_denial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.provider_denial_outliers(silver(spark, data_dir))
+    return reports.provider_denial_outliers(silver_facts(spark, data_dir))
 
 
 def procedure_mix_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.procedure_mix_by_provider(silver(spark, data_dir))
+    return reports.procedure_mix_by_provider(silver_facts(spark, data_dir))
 
 
 def high_cost_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,23 +99,23 @@ def high_cost_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.plan_denial_rates(silver(spark, data_dir))
+    return reports.plan_denial_rates(silver_facts(spark, data_dir))
 
 
 def top_diagnoses_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_diagnoses_per_month(silver(spark, data_dir), 5)
+    return reports.top_diagnoses_per_month(silver_facts(spark, data_dir), 5)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_arrival_profile(silver(spark, data_dir))
+    return reports.late_arrival_profile(silver_facts(spark, data_dir))
 
 
 def approx_unique_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_unique_patients(silver(spark, data_dir))
+    return reports.approx_unique_patients(silver_facts(spark, data_dir))
 
 
 def approx_billed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_billed_quantiles(silver(spark, data_dir))
+    return reports.approx_billed_quantiles(silver_facts(spark, data_dir))
 
 
 def gold_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,17 +282,17 @@ def provider_name_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's claims grouped into episodes of care."""
-    return care.care_episodes(silver(spark, data_dir), 30)
+    return care.care_episodes(silver_facts(spark, data_dir), 30)
 
 
 def diagnosis_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which diagnoses occur together in the same patients?"""
-    return care.comorbidity(silver(spark, data_dir))
+    return care.comorbidity(silver_facts(spark, data_dir))
 
 
 def duplicate_billing_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services billed under more than one claim id."""
-    return care.duplicate_billing(silver(spark, data_dir))
+    return care.duplicate_billing(silver_facts(spark, data_dir))
 
 
 def claims_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:

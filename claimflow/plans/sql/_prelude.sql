@@ -44,10 +44,11 @@ silver AS (
             PARTITION BY claim_id
             ORDER BY ingested_at DESC NULLS LAST, patient_id DESC NULLS LAST, service_date DESC NULLS LAST,
                      provider_name DESC NULLS LAST, provider_npi DESC NULLS LAST,
-                     diagnosis_code DESC NULLS LAST, diagnosis_description DESC NULLS LAST,
-                     procedure_code DESC NULLS LAST, procedure_description DESC NULLS LAST,
+                     diagnosis_code DESC NULLS LAST,
+                     procedure_code DESC NULLS LAST,
                      claim_status DESC NULLS LAST, is_denied DESC, billed_amount DESC NULLS LAST,
-                     approved_amount DESC NULLS LAST, insurance_plan DESC NULLS LAST) AS rn
+                     approved_amount DESC NULLS LAST, insurance_plan DESC NULLS LAST,
+                     diagnosis_description DESC NULLS LAST, procedure_description DESC NULLS LAST) AS rn
         FROM valid_claims
     ) WHERE rn = 1
 ),

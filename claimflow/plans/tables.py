@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.operators.claims import clean_claims
+from claimflow.operators.claims import claim_facts, clean_claims
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,8 @@ def claim_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver claims computed from all bronze claim records."""
     return clean_claims(claim_records(spark, data_dir))
+
+
+def silver_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver claims without descriptions, for reports that don't show them."""
+    return claim_facts(claim_records(spark, data_dir))

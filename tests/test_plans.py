@@ -23,6 +23,15 @@ def test_silver_scan_is_pruned_and_filtered(spark, sf0001):
     assert "source_file" not in scan.split("ReadSchema")[1] and "_source" not in scan.split("ReadSchema")[1]
 
 
+def test_reports_read_no_descriptions(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        for query, read in ((cq.overall_denial_rate, False), (cq.duplicate_billing_review, False), (cq.silver_claims, True)):
+            assert ("diagnosis_description:" in _plan(query(spark, sf0001))) == read
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 def test_top1_and_topk_are_limited_before_the_shuffle(spark, sf0001):
     for df in (cq.silver_claims(spark, sf0001), cq.top_patients_by_cost(spark, sf0001),
                cq.top_diagnoses_per_month(spark, sf0001)):
