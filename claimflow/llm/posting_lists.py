@@ -4,9 +4,12 @@
    vectors, so lists keep about the same length.
 2. Every vector goes to its nearest centroid's list. A vector near a boundary is
    replicated to the other lists that are almost as near.
-3. A search selects lists by distance ratio: all lists whose centroid is not much
-   farther than the nearest one. Both steps find centroids by best-first search in
-   an in-memory neighbour graph.
+   These centroids are found by best-first search in an in-memory neighbour graph.
+3. A search selects lists by distance ratio alone: all lists whose centroid is at
+   most so many times as far as the nearest one. How far true neighbours lie
+   depends on the vectors, so the ratio is measured: some queries are compared with
+   every vector, and the ratio is raised until their lists hold enough of the true
+   neighbours.
 4. Long lists are split into parts and busy lists' queries into blocks, so a task
    compares bounded blocks. The best of all parts are merged per query.
 
@@ -19,6 +22,7 @@ non-finite components take no part, neither as queries nor as candidates.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,12 +31,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.session import work_dir
+
 #: Vectors that a list holds on average, and vectors in the sample per centroid.
 LIST_LENGTH, SAMPLE_PER_LIST = 512, 32
 #: Most centroids; with it the sample is at most 524,288 vectors.
 MOST_LISTS = 16_384
 #: Most rows of a part of a list, and of queries in a block.
 PART_ROWS, BLOCK_QUERIES = 4096, 1024
+#: Queries compared with every vector to measure the ratio.
+TRIAL_QUERIES = 128
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -87,22 +95,69 @@ class CentroidGraph:
             best, apart = np.take_along_axis(tried, order, 1), nearer
         return best, apart
 
+    def holding(self, vectors: np.ndarray, boundary: float) -> list[np.ndarray]:
+        """The lists that hold each vector."""
+        return [b[a <= a[0] * boundary ** 2] for b, a in zip(*self.search(vectors, 8))]
+
+    def ratios(self, vectors: np.ndarray) -> np.ndarray:
+        """How many times as far as the nearest centroid every centroid is from
+        each vector. A vector on a centroid counts as a millionth of its length
+        away from it."""
+        apart = np.sqrt(distances(vectors, self.centroids))
+        nearest = np.maximum(apart.min(1), 1e-6 * np.sqrt((vectors ** 2).sum(1)))
+        return np.maximum(apart / nearest[:, None], 1)
+
+    def searched(self, vectors: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """All lists that a search for each vector looks at."""
+        return [np.flatnonzero(row <= ratio * (1 + 1e-9)) for row in self.ratios(vectors)]
 
-def _lists(graph, vector: Column, ratio: float, width: int) -> Column:
-    """The numbers of the lists whose centroid is at most ``ratio`` times as far
-    as the nearest."""
+
+def _lists(graph, choose: Callable[[CentroidGraph, np.ndarray, float], list[np.ndarray]], vector: Column, ratio: float) -> Column:
+    """The numbers of the lists chosen for a vector."""
 
     def run(vectors: pa.Array) -> pa.Array:
         found: list[np.ndarray] = []
         rows = vectors.to_pylist()
         for k in range(0, len(rows), 256):
-            best, apart = graph.value.search(np.array(rows[k:k + 256], dtype=np.float64), width)
-            found += [b[a <= a[0] * ratio ** 2] for b, a in zip(best, apart)]
+            found += choose(graph.value, np.array(rows[k:k + 256], dtype=np.float64), ratio)
         return pa.array(found, pa.list_(pa.int64()))
 
     return F.arrow_udf(run, "array<long>")(vector)
 
 
+def _measured_ratio(graph, stored: DataFrame, asked: DataFrame, k: int, recall: float) -> float:
+    """The least ratio at which the lists searched for some of the queries hold
+    the share ``recall`` of their true k nearest vectors."""
+    trial = asked.orderBy(F.xxhash64("rep"), "rep").limit(TRIAL_QUERIES).toArrow()
+    if not len(trial):
+        return 1.0
+    own, queries = trial["rep"].to_numpy(), np.array(trial["vector"].to_pylist(), dtype=np.float64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = graph.value.ratios(queries)
+        numbers = np.arange(len(queries))[:, None]
+        best = np.empty((3, len(queries), 0))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, vectors, lists = batch.columns
+            ids = ids.to_numpy()
+            score = distances(queries, vectors.flatten().to_numpy().reshape(len(ids), -1))
+            score[own[:, None] == ids] = np.inf
+            starts = np.cumsum(lists.value_lengths().to_numpy()) - lists.value_lengths().to_numpy()
+            needed = np.minimum.reduceat(ratios[:, lists.flatten().to_numpy()], starts, axis=1)
+            best = np.concatenate((best, np.stack((np.broadcast_to(numbers, score.shape), score, needed))), axis=2)
+            best = np.take_along_axis(best, best[1].argsort(1)[None, :, :k], 2)
+        query, score, needed = best.reshape(3, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(query.astype(np.int64)), pa.array(score), pa.array(needed)],
+                                         names=["query", "score", "needed"])
+
+    near = stored.select("vec_id", "vector", "lists").mapInArrow(run, "query long, score double, needed double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("score", "needed"))
+    needed = near.where(F.col("score") < float("inf")).withColumn("_place", place).where(F.col("_place") <= k).select("needed").toArrow()["needed"]
+    return float(np.quantile(needed.to_numpy(), recall, method="higher")) if len(needed) else 1.0
+
+
 def _compare(k: int):
     def run(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         columns = ["rep", "vec_id", "score"]
@@ -120,14 +175,14 @@ def _compare(k: int):
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, boundary: float = 1.05, ratio: float = 1.15,
-            width: int = 256) -> DataFrame:
+            recall: float = 0.98) -> DataFrame:
     """The k nearest vectors (Euclidean) of every row of ``vectors`` (vec_id,
     vector) for which ``is_query`` holds, itself left out.
 
     ``boundary`` is how much farther than the nearest a centroid may be for a
-    vector to be replicated to it, ``ratio`` the same for lists to search, and
-    ``width`` the most lists that a search looks at. Returns query_id, rank,
-    vec_id, score.
+    vector to be replicated to it, ``ratio`` the least such bound for lists to
+    search, and ``recall`` the share of true neighbours for which it is raised.
+    Returns query_id, rank, vec_id, score.
     """
     spark = vectors.sparkSession
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -147,10 +202,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, boundary: float =
         sample = copies.select("vector").limit(1).toArrow()["vector"]
     graph = spark.sparkContext.broadcast(CentroidGraph.fit(np.array(sample.to_pylist()), lists))
 
-    # Lists are searched in parts and blocks whose numbers follow from their sizes.
-    stored = copies.select("vec_id", "vector", F.explode(_lists(graph, F.col("vector"), boundary, 8)).alias("list"))
+    placed = copies.select("vec_id", "vector", _lists(graph, CentroidGraph.holding, F.col("vector"), boundary).alias("lists"))
+    folder = f"{work_dir(spark, 'posting-lists')}/placed"
+    placed.write.option("compression", "zstd").parquet(folder)
+    held = spark.read.schema(placed.schema).parquet(folder)
     asked = valid.where(is_query).groupBy("vector").agg(F.min("vec_id").alias("rep"))
-    busy = asked.select("rep", F.col("vector").alias("query"), F.explode(_lists(graph, F.col("vector"), ratio, width)).alias("list"))
+    ratio = max(ratio, _measured_ratio(graph, held, asked, k, recall))
+
+    # Lists are searched in parts and blocks whose numbers follow from their sizes.
+    stored = held.select("vec_id", "vector", F.explode("lists").alias("list"))
+    searched = _lists(graph, CentroidGraph.searched, F.col("vector"), ratio)
+    busy = asked.select("rep", F.col("vector").alias("query"), F.explode(searched).alias("list"))
     parts = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")).join(
         busy.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("blocks")), "list")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))

@@ -193,6 +193,17 @@ def test_nearest_vectors_reach_the_recall_and_break_ties(spark):
     assert posting_lists.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_reach_the_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_LENGTH", 16)
+    vectors = np.random.default_rng(6).normal(size=(9600, 24))  # 600 lists
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = {}
+    for r in posting_lists.nearest(table, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = sum(len(found[q] & set(((vectors - vectors[q]) ** 2).sum(1).argsort()[1:11].tolist())) for q in range(0, 9600, 50))
+    assert hits / 1920 >= 0.95
+
+
 def test_rules_come_first_and_hosts_by_their_record(spark):
     urls = ["https://WWW.Example.com/en/a?x", "http://example.com/en/b#c", "http://a.example.com/de/", "no url", None,
             "https://shop.com", "http://bad.example.org/x/y", "http://new.example.org/"]
