@@ -1,11 +1,17 @@
 """Removal of repeated passages by sliding spans of consecutive sentences.
 
 Every run of ``sentences`` consecutive sentences is hashed on its plain words, so
-case, punctuation and line breaks do not matter. Runs are joined globally by
-hash. A sentence goes if a run that covers it also occurs earlier (in a document
-with a smaller doc_id, or earlier in its own), so the first occurrence stays.
-Covered sentences that stand together must hold at least ``least_words`` words;
-shorter phrases repeat by chance and stay.
+case, punctuation and line breaks do not matter. A text of fewer sentences is one
+span. Spans are joined globally by hash. A sentence goes if a span that covers it
+also occurs earlier (in a document with a smaller doc_id, or earlier in its own),
+so the first occurrence stays. Covered words that stand together must be at least
+``least_words``; shorter phrases repeat by chance and stay.
+
+A passage in long sentences may hold no whole run of sentences. So stretches of
+``STRETCH`` words that few sentences share are spans too. They start at words
+chosen by content: those whose hash is the least in some ``WINDOW`` words. Equal
+passages therefore have equal stretches wherever they stand, and every passage of
+50 words holds a repeated span.
 
 Rows without a doc_id are returned as they are and are not compared; repeated
 rows of one document count as one. A null text stays null.
@@ -15,51 +21,70 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.fingerprints import PLAIN_WORDS, byte_mask, runs, span_hashes, word_hashes
+from claimflow.llm.fingerprints import PLAIN_WORDS, byte_mask, mix, runs, span_hashes, word_hashes
 from claimflow.session import work_dir
 
 _ENDS = byte_mask(b".!?\n\r")
+#: Words of a stretch, and words of which at least one starts a stretch. With
+#: WINDOW <= STRETCH the stretches of a long sentence leave no gap.
+STRETCH, WINDOW = 17, 16
 
 
 def sentence_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each sentence the number of its first word, and the byte where that
-    word starts. A sentence is the words up to a full stop, question or
-    exclamation mark or line end."""
+    """The number of each sentence's first word, and the byte where each word
+    starts. A sentence is the words up to a full stop, question or exclamation
+    mark or line end."""
     data = np.frombuffer(text, dtype=np.uint8)
     starts, _ = runs(PLAIN_WORDS[data])
     stops = np.searchsorted(np.flatnonzero(_ENDS[data]), starts)
-    first = np.flatnonzero(np.diff(stops, prepend=-1))
-    return first, starts[first]
+    return np.flatnonzero(np.diff(stops, prepend=-1)), starts
+
+
+def spans(first: np.ndarray, words: np.ndarray, sentences: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of a text's spans, in order, from the first words of
+    its sentences and the fingerprints of its words."""
+    if not len(words):
+        return first, first
+    width = min(sentences, len(first))
+    starts, ends = first[:len(first) - width + 1], np.append(first, len(words))[width:]
+    if len(words) > WINDOW + STRETCH:
+        pairs = mix(words[:-1] + mix(words[1:]))
+        chosen = np.unique(sliding_window_view(pairs, WINDOW).argmin(1) + np.arange(len(pairs) - WINDOW + 1))
+        chosen = chosen[chosen + STRETCH <= len(words)]
+        inside = np.searchsorted(first, chosen + STRETCH) - np.searchsorted(first, chosen, side="right")
+        chosen = chosen[inside <= sentences]
+        starts, ends = np.append(starts, chosen), np.append(ends, chosen + STRETCH)
+    return np.divmod(np.unique(starts * (len(words) + 1) + ends), len(words) + 1)
 
 
 def span_keys(text: bytes, sentences: int) -> np.ndarray:
-    """A hash of every run of consecutive sentences, by its first sentence."""
-    first, _ = sentence_words(text)
-    if len(first) < sentences:
-        return np.empty(0, dtype=np.int64)
+    """A hash of every span, in order."""
     words = word_hashes(text, PLAIN_WORDS)
-    bounds = np.append(first, len(words))
-    return span_hashes(words, bounds[:len(first) - sentences + 1], bounds[sentences:]).view(np.int64)
+    return span_hashes(words, *spans(sentence_words(text)[0], words, sentences)).view(np.int64)
 
 
 def cut(text: bytes, repeated: list[int], sentences: int, least_words: int) -> tuple[bytes, int, int]:
-    """The text without the sentences of repeated runs (given by their first
-    sentence), its number of sentences and how many were removed."""
+    """The text without the words of repeated spans (given by their number), its
+    number of sentences and how many were removed whole."""
     first, at = sentence_words(text)
-    covered = np.zeros(len(first), dtype=bool)
-    for k in range(sentences):
-        covered[np.array(repeated, dtype=np.int64) + k] = True
-    lengths = np.diff(np.append(first, len(runs(PLAIN_WORDS[np.frombuffer(text, dtype=np.uint8)])[0])))
+    if not repeated:
+        return text, len(first), 0
+    starts, ends = spans(first, word_hashes(text, PLAIN_WORDS), sentences)
+    depth = np.zeros(len(at) + 1, dtype=np.int64)
+    np.add.at(depth, starts[repeated], 1)
+    np.add.at(depth, ends[repeated], -1)
+    gone = np.zeros(len(at), dtype=bool)
     edges = np.append(at, len(text))
-    kept, before, removed = [], 0, 0
-    for a, b in zip(*runs(covered)):
-        if lengths[a:b].sum() >= least_words:
+    kept, before = [], 0
+    for a, b in zip(*runs(depth.cumsum()[:-1] > 0)):
+        if b - a >= least_words:
             kept.append(text[before:edges[a]])
-            before, removed = edges[b], removed + int(b - a)
-    return b"".join([*kept, text[before:]]), len(first), removed
+            before, gone[a:b] = edges[b], True
+    return b"".join([*kept, text[before:]]), len(first), int(np.logical_and.reduceat(gone, first).sum())
 
 
 def _spans(text: Column, sentences: int) -> Column:

@@ -123,6 +123,19 @@ def test_repeated_sentences_go_and_first_ones_stay(docs, corpus, empty):
     assert sentence_spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_passages_without_whole_sentences_go(spark):
+    rng = random.Random(8)
+    words = lambda n: _sentence(rng, n)[:-1].lower()
+    long, inside, across = words(160), words(50), f"{words(18)}. {words(16)}. {words(16)}"
+    texts = [long, long.upper(), f"{words(70)} {inside} {words(40)}", f"{words(33)} {inside} {words(90)}",
+             f"{words(9)} {across} {words(9)}", f"{words(20)} {across} {words(12)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert found[1] == "" and all(found[d] == texts[d] for d in (0, 2, 4))
+    assert len(found[3].split()) <= 123 + 33 and len(found[5].split()) <= 32 + 33
+    assert found[3].startswith(texts[3][:100]) and found[3].endswith(texts[3][-300:])
+
+
 def test_items_are_found_in_long_documents(spark, docs, corpus, empty):
     item = " ".join(corpus[7][1].split()[5:40])
     items = spark.createDataFrame([(1, item.upper()), (2, None), (3, ""), (4, "word"), (5, "not in any text of these")],
