@@ -4,8 +4,7 @@ Every run of ``sentences`` consecutive sentences is hashed on its plain words, s
 case, punctuation and line breaks do not matter. A text of fewer sentences is one
 span. Spans are joined globally by hash. A sentence goes if a span that covers it
 also occurs earlier (in a document with a smaller doc_id, or earlier in its own),
-so the first occurrence stays. Covered words that stand together must be at least
-``least_words``; shorter phrases repeat by chance and stay.
+so the first occurrence stays.
 
 A passage in long sentences may hold no whole run of sentences. So stretches of
 ``STRETCH`` words that few sentences share are spans too. They start at words
@@ -67,7 +66,7 @@ def span_keys(text: bytes, sentences: int) -> np.ndarray:
     return span_hashes(words, *spans(sentence_words(text)[0], words, sentences)).view(np.int64)
 
 
-def cut(text: bytes, repeated: list[int], sentences: int, least_words: int) -> tuple[bytes, int, int]:
+def cut(text: bytes, repeated: list[int], sentences: int) -> tuple[bytes, int, int]:
     """The text without the words of repeated spans (given by their number), its
     number of sentences and how many were removed whole."""
     first, at = sentence_words(text)
@@ -77,13 +76,12 @@ def cut(text: bytes, repeated: list[int], sentences: int, least_words: int) -> t
     depth = np.zeros(len(at) + 1, dtype=np.int64)
     np.add.at(depth, starts[repeated], 1)
     np.add.at(depth, ends[repeated], -1)
-    gone = np.zeros(len(at), dtype=bool)
+    gone = depth.cumsum()[:-1] > 0
     edges = np.append(at, len(text))
     kept, before = [], 0
-    for a, b in zip(*runs(depth.cumsum()[:-1] > 0)):
-        if b - a >= least_words:
-            kept.append(text[before:edges[a]])
-            before, gone[a:b] = edges[b], True
+    for a, b in zip(*runs(gone)):
+        kept.append(text[before:edges[a]])
+        before = edges[b]
     return b"".join([*kept, text[before:]]), len(first), int(np.logical_and.reduceat(gone, first).sum())
 
 
@@ -94,9 +92,9 @@ def _spans(text: Column, sentences: int) -> Column:
     return F.arrow_udf(run, "array<long>")(text.cast("binary"))
 
 
-def _cut(text: Column, repeated: Column, sentences: int, least_words: int) -> Column:
+def _cut(text: Column, repeated: Column, sentences: int) -> Column:
     def run(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        found = [(None, 0, 0) if t is None else cut(t, r or [], sentences, least_words)
+        found = [(None, 0, 0) if t is None else cut(t, r or [], sentences)
                  for t, r in zip(texts.to_pylist(), lists.to_pylist())]
         columns = zip(*found) if found else ((), (), ())
         kinds = (pa.binary(), pa.int64(), pa.int64())
@@ -107,7 +105,7 @@ def _cut(text: Column, repeated: Column, sentences: int, least_words: int) -> Co
         text.cast("binary"), repeated)
 
 
-def remove_repeated_spans(docs: DataFrame, sentences: int = 2, least_words: int = 25) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, sentences: int = 2) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, the remaining text, n_sentences
     and n_removed."""
     spark = docs.sparkSession
@@ -121,6 +119,6 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 2, least_words: int
     first_doc = places.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("first"))
     repeated = places.join(first_doc, "span").where(F.struct("doc_id", "at") != F.col("first")).groupBy("doc_id").agg(
         F.collect_set("at").alias("repeated"))
-    done = _cut(F.col("text"), F.col("repeated"), sentences, least_words)
+    done = _cut(F.col("text"), F.col("repeated"), sentences)
     return docs.select("doc_id", "text").join(repeated, "doc_id", "left").select("doc_id", done.alias("done")).select(
         "doc_id", F.col("done.text").cast("string").alias("text"), "done.n_sentences", "done.n_removed")

@@ -136,6 +136,14 @@ def test_passages_without_whole_sentences_go(spark):
     assert found[3].startswith(texts[3][:100]) and found[3].endswith(texts[3][-300:])
 
 
+def test_short_repeated_sentences_go(spark):
+    texts = ["One text. Read more here. All rights reserved.", "Another one. Read more here. All rights reserved.",
+             "Read more here. A third text."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_sentences, r.n_removed) for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert found == {0: (texts[0], 3, 0), 1: ("Another one. ", 3, 2), 2: (texts[2], 2, 0)}
+
+
 def test_items_are_found_in_long_documents(spark, docs, corpus, empty):
     item = " ".join(corpus[7][1].split()[5:40])
     items = spark.createDataFrame([(1, item.upper()), (2, None), (3, ""), (4, "word"), (5, "not in any text of these")],
