@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm import (decontamination, language, mixing, near_duplicates, posting_lists, repeated_bytes,
-                           sentence_spans, token_counts, training_order, url_reputation)
+from claimflow.llm import (decontamination, jaccard_join, language, mixing, near_duplicates, posting_lists,
+                           repeated_bytes, sentence_spans, token_counts, training_order, url_reputation, vectors, whitening)
 from claimflow.plans.tables import load
 
 #: URLs that are always allowed or blocked, by host and path; the longest wins.
@@ -86,3 +86,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     found = language.identify(spark, model, F.col("text"))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share at least nine tenths of their three-word sequences?"""
+    return jaccard_join.similar_groups(load(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    rows = load(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors.integer_vectors(rows), 4)
