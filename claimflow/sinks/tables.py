@@ -4,21 +4,27 @@
 * ``overwrite_table``: a snapshot (gold), rows and schema replaced.
 * ``append_table``: append-only bronze; earlier loads are never modified.
 * ``upsert_table``: merge a batch into a partitioned table by key.
+* ``fold_in``: recompute the partitions that a batch belongs to.
 
 The upsert rewrites only the partitions it touches: those of the updates and
-those holding the old versions of updated keys. The merged rows of those
-partitions are checkpointed (lineage cut, so a lost executor recomputes from
-the checkpoint, not from the table being replaced), then written back with
-dynamic partition overwrite, so untouched partitions are never read or
-rewritten. A partition that a merge leaves without rows is overwritten by
-itself with nothing. A table has a single writer at a time; the replacement of several
-partitions is not atomic across partitions, and a failed write is repaired
-by rerunning the same batch, which is idempotent.
+those holding the old versions of updated keys; untouched partitions are never
+read or rewritten. A partition that a merge leaves without rows is overwritten by
+itself with nothing.
+
+Spark removes old files before it moves new ones in, so a run that breaks off in
+between would lose stored rows. Whatever replaces stored data is therefore written
+in full to a folder beside the table first (``_<table>.replacement``), and then
+marked as complete. Only then is stored data replaced. If the run breaks off, every
+later write to the table, or a call of ``finish_replacement``, starts by repeating the
+replacement from that folder. Before the mark nothing was replaced, and the rest of a
+broken run is ignored. A table has a single writer at a time. Readers may see the
+replacement of several partitions half done.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +38,16 @@ class DuplicateKeyError(ValueError):
     """The update batch holds a key more than once."""
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, which may be one that only Spark reaches."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds data files or partitions; a success marker
     alone, as an empty load leaves it, is no table yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
@@ -50,18 +60,90 @@ def _writer(df: DataFrame, partition_by: Sequence[str]):
     return df.write
 
 
+def _replacement_folder(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}.replacement"
+
+
+def _stage(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, stored in the replacement folder of the table at ``path``."""
+    stored = f"{_replacement_folder(path)}/rows"
+    rows.write.mode("overwrite").parquet(stored)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stored)
+
+
+def _mark(spark: SparkSession, path: str, plan: dict | None) -> None:
+    """Mark a replacement as complete, or with no plan as done."""
+    mark, fs = _hadoop_path(spark, f"{_replacement_folder(path)}/complete")
+    out = fs.create(mark, True)
+    if plan is not None:
+        out.write(json.dumps(plan).encode())
+    out.close()
+
+
+def _replace(staged: DataFrame, path: str, partition_by: Sequence[str], emptied: Sequence[str] | None) -> None:
+    """Replace stored data by the ``staged`` rows: the whole table, or with ``emptied``
+    (folders of partitions that lose all rows) only the partitions of ``staged`` and those."""
+    spark = staged.sparkSession
+    plan = {"schema": staged.schema.json(), "partition_by": list(partition_by), "emptied": emptied}
+    _mark(spark, path, plan)
+    _put_in_place(spark, path, plan)
+    for made in ("complete", "rows"):
+        hpath, fs = _hadoop_path(spark, f"{_replacement_folder(path)}/{made}")
+        fs.delete(hpath, True)
+
+
+def _put_in_place(spark: SparkSession, path: str, plan: dict) -> None:
+    """Carry out a complete replacement. Doing it again gives the same table."""
+    rows = spark.read.schema(StructType.fromJson(json.loads(plan["schema"]))).parquet(f"{_replacement_folder(path)}/rows")
+    whole = plan["emptied"] is None
+    if whole or not rows.isEmpty():
+        (_writer(rows, plan["partition_by"]).mode("overwrite")
+         .option("partitionOverwriteMode", "static" if whole else "dynamic").parquet(path))
+    # Spark writes no file for a partitioned table without rows.
+    nothing = rows.drop(*plan["partition_by"]).limit(0).withColumn("_none", F.lit(0))
+    for partition in plan["emptied"] or ():
+        nothing.write.partitionBy("_none").mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}")
+
+
+def finish_replacement(spark: SparkSession, path: str) -> bool:
+    """Complete what an earlier run began to replace in the table at ``path``.
+
+    Every write does this first. A job that only reads the table calls it when the
+    table's writer may have broken off. Returns whether there was anything to complete.
+    """
+    mark, fs = _hadoop_path(spark, f"{_replacement_folder(path)}/complete")
+    if not fs.exists(mark):
+        return False
+    stream = fs.open(mark)
+    text = bytes(stream.readAllBytes())
+    stream.close()
+    try:
+        plan = json.loads(text)
+    except ValueError:  # the run broke off before the mark was whole, or all is done
+        return False
+    _put_in_place(spark, path, plan)
+    _mark(spark, path, None)
+    return True
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """First load: write ``df`` partitioned, replacing the folder's content."""
-    _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    finish_replacement(df.sparkSession, path)
+    if table_exists(df.sparkSession, path):
+        _replace(_stage(df, path), path, partition_by, None)
+    else:
+        _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a table's rows and schema (unpartitioned snapshot)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    write_partitioned(df, path, [])
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; existing files are never modified."""
+    finish_replacement(df.sparkSession, path)
     _writer(df, partition_by).mode("append").parquet(path)
 
 
@@ -129,6 +211,7 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
         # touched-partition list and the merge.
         updates = updates.checkpoint(eager=True)
     assert_unique_keys(updates, keys)
+    finish_replacement(spark, path)
     if not table_exists(spark, path):
         if not updates.isEmpty():
             write_partitioned(updates.select(*(columns or updates.columns)), path, partition_by)
@@ -155,32 +238,40 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
     """Make each ``touched`` partition of the table at ``path`` hold exactly
     the matching ``rows``; other partitions stay as they are.
 
-    ``rows`` is checkpointed first, so the write never reads the partitions
-    it replaces. Returns 'created' or 'partitions'.
+    ``rows`` is stored first, so the write never reads the partitions it
+    replaces. Returns 'created' or 'partitions'.
     """
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
-    filled = not rows.isEmpty()
+    finish_replacement(spark, path)
+    rows = _stage(rows, path)
     if not table_exists(spark, path):
-        if filled:
-            write_partitioned(rows, path, partition_by)
+        if not rows.isEmpty():
+            _replace(rows, path, partition_by, [])
         return "created"
     stored = spark.read.parquet(path).select(*partition_by).distinct()
     emptied = in_partitions(
         in_partitions(stored, F.broadcast(touched), partition_by), rows.select(*partition_by).distinct(), partition_by,
         "left_anti").select(*[F.col(c).cast("string") for c in partition_by]).collect()
-    if filled:
-        (_writer(rows, partition_by).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(path))
     names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    # Spark writes no file for a partitioned table without rows.
-    nothing = rows.drop(*partition_by).limit(0).withColumn("_none", F.lit(0))
-    for partition in emptied:
-        folder = "/".join(names.getPartitionPathString(c, partition[c]) for c in partition_by)
-        nothing.write.partitionBy("_none").mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    folders = ["/".join(names.getPartitionPathString(c, row[c]) for c in partition_by) for row in emptied]
+    _replace(rows, path, partition_by, folders)
     return "partitions"
 
 
+def fold_in(spark: SparkSession, updates: DataFrame, path: str, partition_by: Sequence[str],
+            combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Load ``updates`` into a table whose partitions stand for themselves: each touched
+    partition becomes ``combine`` of its stored rows and the updates together.
+
+    A row's partition must follow from what identifies it, so that no other partition
+    can hold an older version of it.
+    """
+    finish_replacement(spark, path)
+    touched = updates.select(*partition_by).distinct()
+    stored = read_table(spark, path, updates.columns, merge_schema=True, empty=updates.schema)
+    together = in_partitions(stored, F.broadcast(touched), partition_by).unionByName(updates, allowMissingColumns=True)
+    replace_partitions(spark, combine(together), path, partition_by, touched)
+
+
 def in_partitions(rows: DataFrame, partitions: DataFrame, partition_by: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The ``rows`` in (or, with ``left_anti``, outside) the given partitions;
     NULL partition values match each other."""
