@@ -19,7 +19,7 @@ from claimflow.functions.parse import to_timestamp
 from claimflow.operators.dedup import distinct_on, latest_per_key
 from claimflow.operators import care, development, history, models, networks
 from claimflow.operators import quality
-from claimflow.plans import jobs, views
+from claimflow.plans import jobs, repair, views
 from claimflow.plans.tables import claim_records, silver, silver_facts
 from claimflow.session import work_dir
 
@@ -125,9 +125,11 @@ def gold_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per lakehouse layer and the share of bronze rows removed on the
-    way to silver."""
+    way to silver. Silver is stored once and all later layers read it."""
     bronze = only_claims(claim_records(spark, data_dir))
-    s = clean_claims(bronze)
+    path = f"{work_dir(spark, 'layers')}/silver"
+    clean_claims(bronze).write.parquet(path)
+    s = spark.read.parquet(path)
     return history.layer_counts(
         {
             "bronze": bronze,
@@ -217,6 +219,14 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_silver(spark, path)
 
 
+def quarantine_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that come back into silver once a compact service date or a padded status
+    is repaired, from the tables that the silver job stores."""
+    silver_path, quarantine, repairs = (work_dir(spark, name) for name in ("silver", "quarantine", "repairs"))
+    jobs.run_silver(spark, f"{data_dir.rstrip('/')}/claim_records.parquet", silver_path, quarantine_path=quarantine)
+    return repair.repair_quarantine(spark, quarantine, silver_path, repairs)
+
+
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, then rebuild all gold tables; one row per summary table
     with its stored row count."""

@@ -23,7 +23,12 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
+def shared_relations() -> str:
+    """Common table expressions (silver, parsed messages, typed labs and more)."""
+    return _read("_prelude").strip()
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for ``name``."""
     body = _read(name).strip()
-    return "WITH " + _read("_prelude").strip() + "\n" + (body if body.startswith(",") else "SELECT * FROM (" + body + ")")
+    return "WITH " + shared_relations() + "\n" + (body if body.startswith(",") else "SELECT * FROM (" + body + ")")

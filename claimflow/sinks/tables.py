@@ -25,8 +25,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,9 +103,13 @@ def _put_in_place(spark: SparkSession, path: str, plan: dict) -> None:
          .option("partitionOverwriteMode", "static" if whole else "dynamic").parquet(path))
     # Spark writes no file for a partitioned table without rows.
     nothing = rows.drop(*plan["partition_by"]).limit(0).withColumn("_none", F.lit(0))
-    for partition in plan["emptied"] or ():
+    def empty(partition: str) -> None:
         nothing.write.partitionBy("_none").mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}")
 
+    # Each is a Spark job without tasks to speak of, so several run at a time.
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(empty, plan["emptied"] or ()))
+
 
 def finish_replacement(spark: SparkSession, path: str) -> bool:
     """Complete what an earlier run began to replace in the table at ``path``.
@@ -272,6 +277,21 @@ def fold_in(spark: SparkSession, updates: DataFrame, path: str, partition_by: Se
     replace_partitions(spark, combine(together), path, partition_by, touched)
 
 
+def expire_partitions(spark: SparkSession, path: str, column: str, first_kept: Column) -> DataFrame:
+    """Empty every partition of the table at ``path`` whose ``column`` is before
+    ``first_kept``. Files of other partitions, and of rows without a value, stay untouched.
+
+    Returns the partitions that held rows before, with ``row_count`` and ``kept``.
+    """
+    finish_replacement(spark, path)
+    stored = read_table(spark, path)
+    kept = F.coalesce(F.col(column) >= first_kept, F.lit(True))
+    checkpoint_root(spark)
+    held = stored.groupBy(column).agg(F.count(F.lit(1)).alias("row_count")).withColumn("kept", kept).checkpoint(eager=True)
+    replace_partitions(spark, stored.limit(0), path, [column], held.where("NOT kept").select(column))
+    return held
+
+
 def in_partitions(rows: DataFrame, partitions: DataFrame, partition_by: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The ``rows`` in (or, with ``left_anti``, outside) the given partitions;
     NULL partition values match each other."""
