@@ -256,6 +256,13 @@ def test_texts_without_letters_have_no_language(spark, docs, empty):
     assert language.fit(empty).languages == []
 
 
+@pytest.mark.parametrize("text", ["²", "½ 12", "Ⅷ", "_", "!?", "٣"])
+def test_numbers_and_marks_are_no_letters(spark, docs, text):
+    row = spark.createDataFrame([(text,), (text + "ñ",)], "text string")
+    found = row.select(language.identify(spark, language.fit(docs), F.col("text")).alias("found")).collect()
+    assert found[0].found == ("und", 0.0) and found[1].found.lang_pred == "en"
+
+
 def test_the_pipeline_survives_odd_and_empty_tables(spark, docs, empty, tmp_path):
     odd = docs.unionByName(docs.where("doc_id < 3")).unionByName(docs.where("doc_id = 9").withColumn("doc_id", F.lit(None).cast("long")))
     for name, table in (("odd", odd), ("empty", empty)):
