@@ -1,4 +1,4 @@
-"""FHIR resources: claim ingestion into bronze and Patient flattening."""
+"""FHIR Patient resources, flattened."""
 
 from __future__ import annotations
 
@@ -47,14 +47,3 @@ def full_birth_date(c: str | Column = "birth_date") -> Column:
     """The birth date when complete (yyyy-MM-dd), else NULL."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
-
-
-def ingest_claims(raw: DataFrame, ingested_at_fallback: Column | None = None, source: str = "FHIR_R4") -> DataFrame:
-    """Claim resources as they land in bronze, values untouched: keeps
-    records whose resource type is exactly 'Claim', and fills a missing
-    feed tag and ingestion time."""
-    out = raw.where(F.col("resource_type") == F.lit("Claim")).withColumn(
-        "_source", F.coalesce(F.col("_source"), F.lit(source)))
-    if ingested_at_fallback is not None:
-        out = out.withColumn("_ingested_at", F.coalesce(F.col("_ingested_at"), ingested_at_fallback))
-    return out
