@@ -12,8 +12,11 @@ chosen by content: those whose hash is the least in some ``WINDOW`` words. Equal
 passages therefore have equal stretches wherever they stand, and every passage of
 50 words holds a repeated span.
 
-Rows without a doc_id are returned as they are and are not compared; repeated
-rows of one document count as one. A null text stays null.
+Words of such a stretch go even if the rest of their sentence stays.
+
+Rows without a doc_id are returned as they are and are not compared. Rows with the
+same doc_id count as one document: none of them is earlier than another, whether
+their texts are equal or not. A null text stays null.
 """
 
 from __future__ import annotations
@@ -66,13 +69,24 @@ def span_keys(text: bytes, sentences: int) -> np.ndarray:
     return span_hashes(words, *spans(sentence_words(text)[0], words, sentences)).view(np.int64)
 
 
-def cut(text: bytes, repeated: list[int], sentences: int) -> tuple[bytes, int, int]:
-    """The text without the words of repeated spans (given by their number), its
-    number of sentences and how many were removed whole."""
+def repeats(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The numbers of a text's spans that are not the first of their kind: those
+    that earlier documents hold too, and those that stand earlier in the text."""
+    first = np.zeros(len(keys), dtype=bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    return np.flatnonzero(~first | np.isin(keys, earlier))
+
+
+def cut(text: bytes, earlier: np.ndarray, sentences: int) -> tuple[bytes, int, int]:
+    """The text without the words of repeated spans (``earlier`` has the hashes of
+    those in earlier documents), its number of sentences and how many were removed
+    whole."""
     first, at = sentence_words(text)
-    if not repeated:
+    words = word_hashes(text, PLAIN_WORDS)
+    starts, ends = spans(first, words, sentences)
+    repeated = repeats(span_hashes(words, starts, ends).view(np.int64), earlier)
+    if not len(repeated):
         return text, len(first), 0
-    starts, ends = spans(first, word_hashes(text, PLAIN_WORDS), sentences)
     depth = np.zeros(len(at) + 1, dtype=np.int64)
     np.add.at(depth, starts[repeated], 1)
     np.add.at(depth, ends[repeated], -1)
@@ -87,38 +101,49 @@ def cut(text: bytes, repeated: list[int], sentences: int) -> tuple[bytes, int, i
 
 def _spans(text: Column, sentences: int) -> Column:
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([span_keys(t or b"", sentences) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([np.unique(span_keys(t or b"", sentences)) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
     return F.arrow_udf(run, "array<long>")(text.cast("binary"))
 
 
-def _cut(text: Column, repeated: Column, sentences: int) -> Column:
-    def run(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        found = [(None, 0, 0) if t is None else cut(t, r or [], sentences)
-                 for t, r in zip(texts.to_pylist(), lists.to_pylist())]
+def _cut(text: Column, earlier: Column, alone: Column, sentences: int) -> Column:
+    """``alone`` marks texts that are compared with nothing and stay whole."""
+
+    def run(texts: pa.Array, lists: pa.Array, single: pa.Array) -> pa.Array:
+        found = []
+        for text, keys, whole in zip(texts.to_pylist(), lists, single.to_pylist()):
+            if text is None:
+                found.append((None, 0, 0))
+            elif whole:
+                found.append((text, len(sentence_words(text)[0]), 0))
+            else:
+                found.append(cut(text, np.array([]) if keys.values is None else keys.values.to_numpy(), sentences))
         columns = zip(*found) if found else ((), (), ())
         kinds = (pa.binary(), pa.int64(), pa.int64())
         return pa.StructArray.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)],
                                           names=["text", "n_sentences", "n_removed"])
 
     return F.arrow_udf(run, "text binary, n_sentences long, n_removed long").asNondeterministic()(
-        text.cast("binary"), repeated)
+        text.cast("binary"), earlier, alone)
 
 
 def remove_repeated_spans(docs: DataFrame, sentences: int = 2) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, the remaining text, n_sentences
-    and n_removed."""
+    and n_removed.
+
+    A span's first document is found by partial minima, so a very frequent span
+    is no burden there. Only spans of several documents are stored and joined;
+    both sides of that join are plain, so Spark can split a frequent one.
+    """
     spark = docs.sparkSession
-    folder = f"{work_dir(spark, 'sentence-spans')}/spans"
-    hashed = docs.where("doc_id IS NOT NULL").select("doc_id", _spans(F.col("text"), sentences).alias("spans"))
-    hashed.write.parquet(folder)
-    spans = spark.read.schema(hashed.schema).parquet(folder).select("doc_id", F.posexplode("spans").alias("at", "span"))
-
-    often = spans.groupBy("span").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("span")
-    places = spans.join(often, "span")
-    first_doc = places.groupBy("span").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    repeated = places.join(first_doc, "span").where(F.struct("doc_id", "at") != F.col("first")).groupBy("doc_id").agg(
-        F.collect_set("at").alias("repeated"))
-    done = _cut(F.col("text"), F.col("repeated"), sentences)
-    return docs.select("doc_id", "text").join(repeated, "doc_id", "left").select("doc_id", done.alias("done")).select(
+    places = docs.where("doc_id IS NOT NULL").select("doc_id", F.explode(_spans(F.col("text"), sentences)).alias("span"))
+    shared = places.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        "first < last").select("span", "first")
+    folder = f"{work_dir(spark, 'sentence-spans')}/shared"
+    shared.write.parquet(folder)
+
+    earlier = places.join(spark.read.schema(shared.schema).parquet(folder), "span").where("doc_id > first").groupBy(
+        "doc_id").agg(F.collect_list("span").alias("earlier"))
+    done = _cut(F.col("text"), F.col("earlier"), F.col("doc_id").isNull(), sentences)
+    return docs.select("doc_id", "text").join(earlier, "doc_id", "left").select("doc_id", done.alias("done")).select(
         "doc_id", F.col("done.text").cast("string").alias("text"), "done.n_sentences", "done.n_removed")

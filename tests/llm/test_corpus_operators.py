@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from claimflow.llm import (decontamination, language, mixing, near_duplicates, posting_lists, queries, repeated_bytes,
                            sentence_spans, token_counts, training_order, url_reputation)
+from claimflow.llm.fingerprints import PLAIN_WORDS, word_hashes
 from claimflow.llm.suffix_array import common_prefixes, suffix_array
 from pyspark.sql import functions as F
 
@@ -136,6 +137,38 @@ def test_passages_without_whole_sentences_go(spark):
     assert found[3].startswith(texts[3][:100]) and found[3].endswith(texts[3][-300:])
 
 
+def test_repeated_spans_equal_brute_force(spark, corpus):
+    rng = random.Random(21)
+    common = [_sentence(rng, rng.randint(1, 6)) for _ in range(12)]
+    rows = [(doc, text) for doc, text, *_ in corpus]
+    rows += [(100 + k, " ".join(rng.choices(common, k=rng.randint(1, 9)))) for k in range(60)]
+    rows += [(7, rows[3][1]), (7, rows[9][1]), (8, rows[8][1]), (None, rows[3][1]), (None, "Twice here. " * 4)]
+    holders = {}
+    keys = lambda text: sentence_spans.span_keys((text or "").encode(), 2).tolist()
+    for doc, text in rows:
+        if doc is not None:
+            for key in keys(text):
+                holders[key] = min(doc, holders.get(key, doc))
+    want = []
+    for doc, text in rows:
+        data = (text or "").encode()
+        first, at = sentence_spans.sentence_words(data)
+        words = word_hashes(data, PLAIN_WORDS)
+        gone, seen = set(), set()
+        if doc is not None:
+            for key, a, b in zip(keys(text), *sentence_spans.spans(first, words, 2)):
+                if holders[key] < doc or key in seen:
+                    gone |= set(range(a, b))
+                seen.add(key)
+        edges = [*at.tolist(), len(data)]
+        kept = data[:edges[0]] + b"".join(data[edges[k]:edges[k + 1]] for k in range(len(at)) if k not in gone)
+        want.append((doc, None if text is None else kept.decode()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = [(r.doc_id, r.text) for r in sentence_spans.remove_repeated_spans(docs).collect()]
+    order = lambda row: (row[0] is None, row[0] or 0, row[1] or "")
+    assert sorted(found, key=order) == sorted(want, key=order)
+
+
 def test_short_repeated_sentences_go(spark):
     texts = ["One text. Read more here. All rights reserved.", "Another one. Read more here. All rights reserved.",
              "Read more here. A third text."]
