@@ -260,3 +260,21 @@ def gold_totals_reconciliation(silver: DataFrame, summary: DataFrame, trends: Da
         "year", "month", "silver_claims", "summary_claims", "trends_claims",
         "silver_billed", "summary_billed", "trends_billed", balanced.alias("balanced"),
     )
+
+
+def provider_cost_benchmark(silver: DataFrame) -> DataFrame:
+    """What each provider billed against what all providers bill on average for the
+    same diagnoses and procedures; an index above 1 marks a dearer provider.
+
+    Claims are summed per provider and combination first, so the window over a
+    combination holds one row per provider.
+    """
+    sums = silver.where(F.col("provider_npi").isNotNull() & ~F.isnan("billed_amount")).groupBy(
+        "provider_npi", "diagnosis_code", "procedure_code").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("billed_amount").alias("billed"))
+    mix = Window.partitionBy("diagnosis_code", "procedure_code")
+    mean = F.sum("billed").over(mix) / F.sum("claims").over(mix)
+    return sums.withColumn("expected", F.col("claims") * mean).groupBy("provider_npi").agg(
+        F.sum("claims").alias("claims"), F.sum("billed").alias("actual_billed"),
+        F.sum("expected").alias("expected_billed")).withColumn(
+        "cost_index", F.col("actual_billed") / F.col("expected_billed"))

@@ -98,6 +98,10 @@ def high_cost_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.high_cost_claims(silver(spark, data_dir), 0.99)
 
 
+def provider_cost_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.provider_cost_benchmark(silver_facts(spark, data_dir))
+
+
 def plan_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.plan_denial_rates(silver_facts(spark, data_dir))
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import admissions, labs, patients
 from claimflow.operators.claims import REDACTED
-from claimflow.plans.tables import load, silver
+from claimflow.operators.timeline import patient_events
+from claimflow.plans.tables import load, silver, silver_facts
+from claimflow.plans.timeline import read_timeline, store_timeline
+from claimflow.session import work_dir
 from claimflow.sources import listing
 from claimflow.sources.fhir import current_patients
 from claimflow.sources.hl7 import one_per_control_id, parse_hl7
@@ -105,6 +108,14 @@ def patient_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "patient_records"))
 
 
+def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every patient's events of all feeds in order, and read them back."""
+    path = f"{work_dir(spark, 'patient-timeline')}/table"
+    store_timeline(patient_events(silver_facts(spark, data_dir), one_per_control_id(parsed_hl7(spark, data_dir)),
+                                  lab_latest_results(spark, data_dir)), path)
+    return read_timeline(spark, path)
+
+
 def source_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.files_per_day(load(spark, data_dir, "landed_files"))
 
