@@ -75,6 +75,14 @@ def _part(doc_id: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id), 64 - PART_BITS)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as make it differ from every column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def mix_sources(docs: DataFrame, name: str = "mix", **policy) -> DataFrame:
     """Add to every row of ``docs`` (doc_id, text, source) a struct column with
     its size in words, source_size, target and the copies that the mix takes.
@@ -83,10 +91,11 @@ def mix_sources(docs: DataFrame, name: str = "mix", **policy) -> DataFrame:
     rates = source_rates(docs, **policy)
     rates.write.parquet(folder)
     stored = spark.read.schema(rates.schema).parquet(folder)
-    table = stored.select(F.struct(*stored.columns).alias("_rate"))
+    rate = free_name(docs, "rate")
+    table = stored.select(F.struct(*stored.columns).alias(rate))
     if stored.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
-    extra = F.when(_part(F.col("doc_id")) <= F.col("_rate.last_part"), 1).otherwise(0)
-    mix = F.struct(count_words(F.col("text")).alias("size"), "_rate.source_size", "_rate.target",
-                   (F.col("_rate.whole") + extra).alias("copies"))
-    return docs.join(table, F.col("source").eqNullSafe(F.col("_rate.source"))).select(*docs.columns, mix.alias(name))
+    extra = F.when(_part(F.col("doc_id")) <= F.col(f"{rate}.last_part"), 1).otherwise(0)
+    mix = F.struct(count_words(F.col("text")).alias("size"), f"{rate}.source_size", f"{rate}.target",
+                   (F.col(f"{rate}.whole") + extra).alias("copies"))
+    return docs.join(table, F.col("source").eqNullSafe(F.col(f"{rate}.source"))).select(*docs.columns, mix.alias(name))

@@ -6,11 +6,13 @@
    on the next larger square range; a value that lands outside is permuted again
    until it falls inside (cycle-walking), so no slot is missed or used twice.
 3. Shard k holds slots k * shard_rows onward, in order, each sequence in the
-   same number of bytes. A reader goes through the shards in sequence and resumes
-   at shard slot // shard_rows, row slot % shard_rows.
+   same number of bytes. ``write_shards`` makes one file of each, and
+   ``read_shards`` goes through them in sequence from any slot.
 
-The same input, key and sequence length always give the same order. A null or
-empty text adds no tokens. Strings of special tokens in a text are ordinary text.
+The key alone decides where the n-th sequence goes. Which texts share a sequence
+depends on how the input is split into tasks, so store the result to train on it
+more than once. A null or empty text adds no tokens. Strings of special tokens in
+a text are ordinary text.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,3 +165,32 @@ def training_order(docs: DataFrame, tokenizer_json: str, separator: int, length:
     return placed.select(shard.alias("shard"), (F.col("slot") % shard_rows).cast("int").alias("row"), "slot", "doc_ids",
                          "tokens").repartitionById(max(1, -(-total // shard_rows)), F.col("shard")).sortWithinPartitions(
         "row")
+
+
+def write_shards(ordered: DataFrame, path: str) -> None:
+    """Write the result of ``training_order`` to a new folder, one file per shard.
+
+    Spark's text writer stores the bytes of each sequence as they are, with a line
+    end behind, so every sequence takes its length plus one byte. A lost task is
+    repeated without leaving half a file.
+    """
+    ordered.sortWithinPartitions("shard", "row").select("shard", F.col("tokens").cast("string")).write.partitionBy(
+        "shard").option("compression", "none").text(path)
+
+
+def read_shards(path: str, length: int, shard_rows: int, slot: int = 0, stored: str = "<u2") -> Iterator[np.ndarray]:
+    """The sequences of ``write_shards`` in training order, from ``slot`` onward.
+
+    Only one sequence is held at a time. ``stored`` is ``<u4`` for vocabularies of
+    more than 65,536 tokens.
+    """
+    files, root = fs.FileSystem.from_uri(path)
+    size = length * np.dtype(stored).itemsize
+    shard, row = divmod(slot, shard_rows)
+    while found := [f for f in files.get_file_info(fs.FileSelector(f"{root}/shard={shard}", allow_not_found=True))
+                    if f.is_file and not f.base_name.startswith((".", "_"))]:
+        with files.open_input_file(found[0].path) as data:
+            data.seek(row * (size + 1))
+            while tokens := data.read(size + 1):
+                yield np.frombuffer(tokens, dtype=stored, count=length)
+        shard, row = shard + 1, 0

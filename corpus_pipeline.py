@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm import decontamination, language, mixing, near_duplicates, training_order
+from claimflow.llm.mixing import free_name
 from claimflow.llm.queries import tokenizer_json
 from claimflow.plans.tables import load
 from claimflow.session import work_dir
@@ -23,33 +24,40 @@ LEAST_SCORE = 0.5
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language known from the labelled ones; texts without
-    letters and texts that fit no language better than the others together go."""
+    letters and texts that fit no language better than the others together go.
+    Without any labelled document there is nothing to judge by, and all stay."""
     model = language.fit(docs)
-    found = language.identify(spark, model, F.col("text"))
-    return docs.withColumn("_found", found).where(F.col("_found.score") >= LEAST_SCORE).select(docs.columns)
+    if not model.languages:
+        return docs
+    found = free_name(docs, "found")
+    return docs.withColumn(found, language.identify(spark, model, F.col("text"))).where(
+        F.col(f"{found}.score") >= LEAST_SCORE).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each
-    document. Rows without a doc_id stay unless their text repeats exactly or
-    equals that of a document with one."""
-    groups = near_duplicates.near_duplicates(docs)
-    gone = groups.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return docs.join(gone, "doc_id", "left_anti").withColumn("_text", unnamed).dropDuplicates(
-        ["doc_id", "_text"]).select(docs.columns)
+    """Keep one document of each group of near duplicates, and one of each pair of
+    equal rows. Rows without a doc_id, and different texts under one doc_id, go only
+    if they repeat exactly under the same doc_id."""
+    content = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(content).alias("least"), F.max(content).alias("most")).where("least < most")
+    gone = near_duplicates.near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    name = free_name(docs, "content")
+    return docs.join(gone.join(shared, "doc_id", "left_anti"), "doc_id", "left_anti").withColumn(
+        name, content).dropDuplicates(["doc_id", name]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    held = decontamination.contained_items(load(spark, sf_dir, "benchmark"), F.col("text"))
-    return docs.withColumn("_held", held).where(F.size("_held") == 0).select(docs.columns)
+    held = free_name(docs, "held")
+    items = decontamination.contained_items(load(spark, sf_dir, "benchmark"), F.col("text"))
+    return docs.withColumn(held, items).where(F.size(held) == 0).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    mixed = mixing.mix_sources(docs, "_mix")
-    return mixed.withColumn("_copy", F.explode(F.expr("array_repeat(0, _mix.copies)"))).select(docs.columns)
+    mix, copy = free_name(docs, "mix"), free_name(docs, "copy")
+    mixed = mixing.mix_sources(docs, mix)
+    return mixed.withColumn(copy, F.explode(F.expr(f"array_repeat(0, {mix}.copies)"))).select(docs.columns)
 
 
 def write_token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

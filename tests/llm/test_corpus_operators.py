@@ -227,6 +227,19 @@ def test_sequences_hold_all_texts_in_a_full_order(docs, corpus, empty):
     assert training_order.training_order(empty, text, 50256).count() == 0
 
 
+def test_shards_are_read_from_any_slot(spark, docs, empty, tmp_path):
+    ordered = training_order.training_order(docs, queries.tokenizer_json(), 50256, length=64, shard_rows=50)
+    want = [r.tokens for r in sorted(ordered.collect(), key=lambda r: r.slot)]
+    folder = str(tmp_path / "shards")
+    training_order.write_shards(ordered, folder)
+    assert len(want) > 150
+    for slot in (0, 1, 49, 50, 117, len(want) - 1, len(want)):
+        read = [row.tobytes() for row in training_order.read_shards(folder, 64, 50, slot)]
+        assert read == want[slot:]
+    training_order.write_shards(training_order.training_order(empty, queries.tokenizer_json(), 50256), str(tmp_path / "none"))
+    assert list(training_order.read_shards(str(tmp_path / "none"), 1024, 16384)) == []
+
+
 def test_nearest_vectors_reach_the_recall_and_break_ties(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 16))
@@ -296,6 +309,20 @@ def test_numbers_and_marks_are_no_letters(spark, docs, text):
     assert found[0].found == ("und", 0.0) and found[1].found.lang_pred == "en"
 
 
+def test_stages_keep_clean_documents_and_foreign_columns(spark, docs, corpus):
+    taken = ["_found", "_text", "_held", "_mix", "_rate", "_copy"]
+    named = docs.where("doc_id < 30").select("*", *[F.lit(n).alias(n) for n in taken])
+    unlabelled = named.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == 30
+    assert corpus_pipeline.identify_language(spark, named, "").columns == named.columns
+    shared_id = named.where("doc_id IN (3, 9)").withColumn("doc_id", F.lit(5).cast("long"))
+    left = corpus_pipeline.drop_near_duplicates(spark, named.where("doc_id <> 9").union(shared_id), "")
+    assert left.columns == named.columns and {corpus[k][1] for k in range(30)} == {r.text for r in left.collect()}
+    mixed = corpus_pipeline.mix_sources(spark, named, "")
+    assert mixed.columns == named.columns and {r["_rate"] for r in mixed.collect()} == {"_rate"}
+    assert mixing.mix_sources(named).columns == [*named.columns, "mix"]
+
+
 def test_the_pipeline_survives_odd_and_empty_tables(spark, docs, empty, tmp_path):
     odd = docs.unionByName(docs.where("doc_id < 3")).unionByName(docs.where("doc_id = 9").withColumn("doc_id", F.lit(None).cast("long")))
     for name, table in (("odd", odd), ("empty", empty)):
