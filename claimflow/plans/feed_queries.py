@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from claimflow.operators import admissions, labs, patients
 from claimflow.operators.claims import REDACTED
 from claimflow.operators.timeline import patient_events
+from claimflow.plans.release import release_claims
 from claimflow.plans.tables import load, silver, silver_facts
 from claimflow.plans.timeline import read_timeline, store_timeline
-from claimflow.session import work_dir
+from claimflow.session import checkpoint_root, work_dir
 from claimflow.sources import listing
 from claimflow.sources.fhir import current_patients
 from claimflow.sources.hl7 import one_per_control_id, parse_hl7
@@ -116,6 +117,14 @@ def patient_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_timeline(spark, path)
 
 
+def deidentified_claims_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims for research, in groups of at least 11 patients. The setting
+    ``spark.claimflow.pseudonymSecret`` names the folder of the secret; by default it
+    lies in the shared checkpoint folder."""
+    secret = spark.conf.get("spark.claimflow.pseudonymSecret", None) or f"{checkpoint_root(spark)}/pseudonym-secret"
+    return release_claims(silver_facts(spark, data_dir), patient_flatten(spark, data_dir), secret)
+
+
 def source_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.files_per_day(load(spark, data_dir, "landed_files"))
 
