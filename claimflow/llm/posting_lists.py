@@ -6,12 +6,15 @@
    replicated to the other lists that are almost as near.
    These centroids are found by best-first search in an in-memory neighbour graph.
 3. A search selects lists by distance ratio alone: all lists whose centroid is at
-   most so many times as far as the nearest one. How far true neighbours lie
+   most so many times as far as the nearest ones that hold a list's usual number of
+   vectors. How far true neighbours lie
    depends on the vectors, so the ratio is measured: some queries are compared with
    every vector, and the ratio is raised until their lists hold enough of the true
    neighbours.
-4. Long lists are split into parts and busy lists' queries into blocks, so a task
-   compares bounded blocks. The best of all parts are merged per query.
+4. Lists stand on shelves. A query goes once to each shelf that has lists for it, with
+   their numbers, and is compared there with those lists alone. Long shelves are split
+   into parts and their queries into blocks, so a task compares bounded blocks. The best
+   of all parts are merged per query.
 
 Equal vectors tie, and ties go to the smaller id, so only the first k + 1 copies of
 a vector are indexed and equal queries are searched once. This loses no result.
@@ -23,10 +26,9 @@ non-finite components take no part, neither as queries nor as candidates.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,8 +39,12 @@ from claimflow.session import work_dir
 LIST_LENGTH, SAMPLE_PER_LIST = 512, 32
 #: Most centroids; with it the sample is at most 524,288 vectors.
 MOST_LISTS = 16_384
-#: Most rows of a part of a list, and of queries in a block.
-PART_ROWS, BLOCK_QUERIES = 4096, 1024
+#: Lists on a shelf.
+SHELF_LISTS = 32
+#: Most rows of a part of a shelf, and of queries in a block.
+PART_ROWS, BLOCK_QUERIES = 65_536, 8192
+#: Distances that a task computes at a time.
+PAIRS = 1 << 20
 #: Queries compared with every vector to measure the ratio.
 TRIAL_QUERIES = 128
 
@@ -50,10 +56,12 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, and for each its nearest others (row k: neighbours of k)."""
+    """Centroids, for each its nearest others (row k: neighbours of k), and how many
+    vectors its list holds."""
 
     centroids: np.ndarray
     neighbours: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, rounds: int = 8, degree: int = 24, seed: int = 7) -> CentroidGraph:
@@ -71,7 +79,7 @@ class CentroidGraph:
             fullest = np.isin(nearest, np.argsort(-sizes)[:len(empty) + 1])
             centroids[empty] = sample[rng.choice(np.flatnonzero(fullest), len(empty))]
         near = [distances(centroids[k:k + 1024], centroids).argsort(1)[:, 1:degree + 1] for k in range(0, len(centroids), 1024)]
-        return cls(centroids, np.concatenate(near))
+        return cls(centroids, np.concatenate(near), np.full(len(centroids), LIST_LENGTH))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each vector, nearest first,
@@ -99,42 +107,50 @@ class CentroidGraph:
         """The lists that hold each vector."""
         return [b[a <= a[0] * boundary ** 2] for b, a in zip(*self.search(vectors, 8))]
 
-    def ratios(self, vectors: np.ndarray) -> np.ndarray:
-        """How many times as far as the nearest centroid every centroid is from
-        each vector. A vector on a centroid counts as a millionth of its length
-        away from it."""
+    def ratios(self, vectors: np.ndarray, enough: int) -> np.ndarray:
+        """How many times as far every centroid is from each vector as the nearest ones
+        that together hold ``enough`` vectors, at least 1. So a vector that is alone
+        in its list still finds others. No distance counts as less than a
+        millionth of the vector's length."""
         apart = np.sqrt(distances(vectors, self.centroids))
-        nearest = np.maximum(apart.min(1), 1e-6 * np.sqrt((vectors ** 2).sum(1)))
-        return np.maximum(apart / nearest[:, None], 1)
+        order = apart.argsort(1)
+        last = np.minimum((self.sizes[order].cumsum(1) < enough).sum(1), len(self.centroids) - 1)
+        base = apart[np.arange(len(apart)), order[np.arange(len(apart)), last]]
+        return np.maximum(apart / np.maximum(base, 1e-6 * np.sqrt((vectors ** 2).sum(1)))[:, None], 1)
 
-    def searched(self, vectors: np.ndarray, ratio: float) -> list[np.ndarray]:
-        """All lists that a search for each vector looks at."""
-        return [np.flatnonzero(row <= ratio * (1 + 1e-9)) for row in self.ratios(vectors)]
+    def searched(self, vectors: np.ndarray, ratio: float, enough: int) -> list[list[np.ndarray]]:
+        """All lists that a search for each vector looks at, by shelf."""
+        found = [np.flatnonzero(row <= ratio * (1 + 1e-9)) for row in self.ratios(vectors, enough)]
+        return [np.split(row, np.flatnonzero(np.diff(row // SHELF_LISTS)) + 1) for row in found]
 
 
-def _lists(graph, choose: Callable[[CentroidGraph, np.ndarray, float], list[np.ndarray]], vector: Column, ratio: float) -> Column:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(vectors), -1)
+
+
+def _lists(graph, choose: Callable[..., list], vector: Column, kind: str, *limits: float) -> Column:
     """The numbers of the lists chosen for a vector."""
+    stored = {"array<long>": pa.list_(pa.int64()), "array<array<long>>": pa.list_(pa.list_(pa.int64()))}[kind]
 
     def run(vectors: pa.Array) -> pa.Array:
-        found: list[np.ndarray] = []
-        rows = vectors.to_pylist()
-        for k in range(0, len(rows), 256):
-            found += choose(graph.value, np.array(rows[k:k + 256], dtype=np.float64), ratio)
-        return pa.array(found, pa.list_(pa.int64()))
+        parts = [pa.array(choose(graph.value, _matrix(vectors[k:k + 256]), *limits), stored) for k in range(0, len(vectors), 256)]
+        return pa.concat_arrays(parts) if parts else pa.array([], stored)
 
-    return F.arrow_udf(run, "array<long>")(vector)
+    return F.arrow_udf(run, kind)(vector)
 
 
-def _measured_ratio(graph, stored: DataFrame, asked: DataFrame, k: int, recall: float) -> float:
+def _measured_ratio(graph, stored: DataFrame, asked: DataFrame, k: int, recall: float, enough: int) -> float:
     """The least ratio at which the lists searched for some of the queries hold
     the share ``recall`` of their true k nearest vectors."""
     trial = asked.orderBy(F.xxhash64("rep"), "rep").limit(TRIAL_QUERIES).toArrow()
     if not len(trial):
         return 1.0
-    own, queries = trial["rep"].to_numpy(), np.array(trial["vector"].to_pylist(), dtype=np.float64)
+    own, queries = trial["rep"].to_numpy(), _matrix(trial["vector"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = graph.value.ratios(queries)
+        ratios = graph.value.ratios(queries, enough)
         numbers = np.arange(len(queries))[:, None]
         best = np.empty((3, len(queries), 0))
         for batch in batches:
@@ -158,18 +174,53 @@ def _measured_ratio(graph, stored: DataFrame, asked: DataFrame, k: int, recall:
     return float(np.quantile(needed.to_numpy(), recall, method="higher")) if len(needed) else 1.0
 
 
+def _nearest_rows(queries: np.ndarray, rows: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For every query at least its k nearest rows, as numbers of queries, numbers
+    of rows and distances. A matrix product finds them; rows too near the k-th for its
+    rounding stay in, and distances are worked out from the vectors."""
+    slack = 1e-12 * ((queries ** 2).sum(1) + (rows ** 2).sum(1).max())
+    step = max(1, PAIRS // len(rows))
+    for at in range(0, len(queries), step):
+        apart = distances(queries[at:at + step], rows)
+        if len(rows) > k:
+            limit = np.partition(apart, k - 1, axis=1)[:, k - 1] + slack[at:at + step]
+            query, row = np.nonzero(apart <= limit[:, None])
+        else:
+            query, row = (x.ravel() for x in np.indices(apart.shape))
+        for low in range(0, len(query), 1 << 16):
+            q, r = query[low:low + (1 << 16)] + at, row[low:low + (1 << 16)]
+            yield q, r, np.sqrt(((rows[r] - queries[q]) ** 2).sum(1))
+
+
 def _compare(k: int):
-    def run(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        columns = ["rep", "vec_id", "score"]
-        if stored.empty or asked.empty:
-            return pd.DataFrame({c: [] for c in columns})
-        own, queries = np.stack(stored["vector"]).astype(np.float64), np.stack(asked["query"]).astype(np.float64)
-        ids, found = stored["vec_id"].to_numpy(), []
-        for rep, query in zip(asked["rep"], queries):
-            score = np.sqrt(((own - query) ** 2).sum(1))
-            best = np.lexsort((ids, score))[:k + 1]
-            found.append(pd.DataFrame({"rep": rep, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(found)
+    """Each query of a block with the lists of a shelf that it searches: the best
+    k + 1 rows, as it may find itself."""
+
+    def best(found: list[np.ndarray]) -> list[np.ndarray]:
+        query, ids, score = found
+        order = np.lexsort((ids, score, query))
+        query, ids, score = query[order], ids[order], score[order]
+        # A row that stands in several lists is found several times.
+        fresh = np.append(True, (query[1:] != query[:-1]) | (ids[1:] != ids[:-1]))[:len(query)]
+        query, ids, score = query[fresh], ids[fresh], score[fresh]
+        first = np.arange(len(query)) - np.searchsorted(query, query) <= k
+        return [query[first], ids[first], score[first]]
+
+    def run(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        if len(stored) and len(asked):
+            rows, queries = _matrix(stored["vector"]), _matrix(asked["query"])
+            ids, lists = stored["vec_id"].to_numpy(), stored["list"].to_numpy()
+            wanted = asked["lists"].combine_chunks()
+            owner = np.repeat(np.arange(len(asked)), wanted.value_lengths().to_numpy())
+            wanted = wanted.flatten().to_numpy()
+            for number in np.unique(lists):
+                own, who = np.flatnonzero(lists == number), owner[wanted == number]
+                if len(who):
+                    parts = [(who[q], ids[own[r]], score) for q, r, score in _nearest_rows(queries[who], rows[own], k + 1)]
+                    held = best([np.concatenate((h, *p)) for h, p in zip(held, zip(*parts))])
+        query, found, score = held
+        return pa.table({"rep": asked["rep"].to_numpy()[query], "vec_id": found, "score": score})
 
     return run
 
@@ -193,35 +244,48 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, boundary: float =
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     valid = valid.where(F.size("vector") == sizes[0])
 
-    copies = valid.withColumn("_copy", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))).where(
-        F.col("_copy") <= k + 1)
+    # Sorting by a hash first spares most comparisons of whole vectors.
+    same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
+    folder = work_dir(spark, "posting-lists")
+    valid.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k + 1).select("vec_id", "vector").write.option(
+        "compression", "zstd").parquet(f"{folder}/copies")
+    copies = spark.read.schema(valid.schema).parquet(f"{folder}/copies")
     lists = min(MOST_LISTS, max(1, sizes[1] // LIST_LENGTH))
     chance = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = copies.where(chance < lists * SAMPLE_PER_LIST / sizes[1]).select("vector").toArrow()["vector"]
     if not len(sample):
         sample = copies.select("vector").limit(1).toArrow()["vector"]
-    graph = spark.sparkContext.broadcast(CentroidGraph.fit(np.array(sample.to_pylist()), lists))
-
-    placed = copies.select("vec_id", "vector", _lists(graph, CentroidGraph.holding, F.col("vector"), boundary).alias("lists"))
-    folder = f"{work_dir(spark, 'posting-lists')}/placed"
-    placed.write.option("compression", "zstd").parquet(folder)
-    held = spark.read.schema(placed.schema).parquet(folder)
+    fitted = CentroidGraph.fit(_matrix(sample), lists)
+    graph = spark.sparkContext.broadcast(fitted)
+
+    placed = copies.select("vec_id", "vector", _lists(
+        graph, CentroidGraph.holding, F.col("vector"), "array<long>", boundary).alias("lists"))
+    placed.write.option("compression", "zstd").parquet(f"{folder}/placed")
+    held = spark.read.schema(placed.schema).parquet(f"{folder}/placed")
+    filled = held.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
+    sizes = np.zeros(len(fitted.centroids), dtype=np.int64)
+    sizes[filled["list"].to_numpy()] = filled["count"].to_numpy()
+    graph = spark.sparkContext.broadcast(replace(fitted, sizes=sizes))
+    # A vector stands in at most 8 lists, so these are k + 1 different ones.
+    enough = max(LIST_LENGTH, 8 * (k + 1))
     asked = valid.where(is_query).groupBy("vector").agg(F.min("vec_id").alias("rep"))
-    ratio = max(ratio, _measured_ratio(graph, held, asked, k, recall))
-
-    # Lists are searched in parts and blocks whose numbers follow from their sizes.
-    stored = held.select("vec_id", "vector", F.explode("lists").alias("list"))
-    searched = _lists(graph, CentroidGraph.searched, F.col("vector"), ratio)
-    busy = asked.select("rep", F.col("vector").alias("query"), F.explode(searched).alias("list"))
-    parts = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")).join(
-        busy.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("blocks")), "list")
+    ratio = max(ratio, _measured_ratio(graph, held, asked, k, recall, enough))
+
+    # Shelves are searched in parts and blocks whose numbers follow from their sizes.
+    shelf = lambda number: F.floor(number / SHELF_LISTS).alias("shelf")
+    stored = held.select("vec_id", "vector", F.explode("lists").alias("list")).select("*", shelf(F.col("list")))
+    searched = _lists(graph, CentroidGraph.searched, F.col("vector"), "array<array<long>>", ratio, enough)
+    busy = asked.select("rep", F.col("vector").alias("query"), F.explode(searched).alias("lists")).select(
+        "*", shelf(F.col("lists")[0]))
+    parts = stored.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")).join(
+        busy.groupBy("shelf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("blocks")), "shelf")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    left = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts"))).select(
-        "list", "part", every("blocks").alias("block"), "vec_id", "vector")
-    right = busy.join(parts, "list").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))).select(
-        "list", every("parts").alias("part"), "block", "rep", "query")
-    keys = ("list", "part", "block")
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+    left = stored.join(parts, "shelf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts"))).select(
+        "shelf", "part", every("blocks").alias("block"), "list", "vec_id", "vector")
+    right = busy.join(parts, "shelf").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks"))).select(
+        "shelf", every("parts").alias("part"), "block", "rep", "query", "lists")
+    keys = ("shelf", "part", "block")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
         _compare(k), "rep long, vec_id long, score double").distinct()
     first = Window.partitionBy("rep").orderBy("score", "vec_id")
     found = found.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k + 1)

@@ -271,6 +271,20 @@ def test_nearest_vectors_reach_the_recall_with_many_lists(spark, monkeypatch):
     assert hits / 1920 >= 0.95
 
 
+def test_a_query_goes_to_a_shelf_once_however_many_lists_it_searches():
+    vectors = np.random.default_rng(8).normal(size=(2000, 12))
+    graph = posting_lists.CentroidGraph.fit(vectors, 100)
+    for shelves in graph.searched(vectors[:5], 1e9, 512):
+        assert len(shelves) == -(-100 // posting_lists.SHELF_LISTS)
+        assert np.concatenate(shelves).tolist() == list(range(100))
+
+
+def test_a_vector_alone_in_its_list_searches_others():
+    vectors = np.random.default_rng(9).normal(size=(400, 12))
+    graph = posting_lists.CentroidGraph(vectors, np.empty((400, 0), np.int64), np.ones(400, np.int64))
+    assert [sum(map(len, shelves)) for shelves in graph.searched(vectors[:5], 1, 88)] == [88] * 5
+
+
 def test_rules_come_first_and_hosts_by_their_record(spark):
     urls = ["https://WWW.Example.com/en/a?x", "http://example.com/en/b#c", "http://a.example.com/de/", "no url", None,
             "https://shop.com", "http://bad.example.org/x/y", "http://new.example.org/"]
