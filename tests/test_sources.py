@@ -99,3 +99,12 @@ def test_listing_counts_files_without_reading_them(spark):
     plan = files._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[-1].split("]")[0]
     assert files.where(F.col("path").startswith("landing/")).count() == 2
+
+
+def test_filters_on_fields_do_not_parse_a_record_again(spark):
+    root = tempfile.mkdtemp(dir=spark.conf.get("spark.checkpoint.dir"))
+    with open(os.path.join(root, "claims.json"), "w") as out:
+        json.dump([{"id": "a", "resource_type": "Claim"}, {"id": None, "resource_type": "Claim"}, {"id": "b"}], out, indent=2)
+    kept = read_claims_json(spark, root).where("resource_type = 'Claim' AND id IS NOT NULL")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [r.id for r in kept.collect()] == ["a"]
