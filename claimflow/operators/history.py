@@ -175,9 +175,12 @@ def canonical_provider_names(bronze: DataFrame) -> DataFrame:
 
 def duplicate_rates(bronze: DataFrame) -> DataFrame:
     """Per landing day: records received, exact repeats, distinct ids, ids
-    already seen on an earlier day, and the repeat share."""
-    rows = bronze.select(*CLAIM_RECORD_FIELDS).withColumn("run_date", run_date_of("source_file"))
-    copies = rows.groupBy(*CLAIM_RECORD_FIELDS, "run_date").agg(F.count(F.lit(1)).alias("_copies"))
+    already seen on an earlier day, and the repeat share.
+
+    Records are compared by their SHA-256, so that no task holds whole records."""
+    record = F.unhex(F.sha2(F.to_json(F.struct(*CLAIM_RECORD_FIELDS), {"ignoreNullFields": "false"}), 256))
+    rows = bronze.select("id", run_date_of("source_file").alias("run_date"), record.alias("_record"))
+    copies = rows.groupBy("run_date", "_record").agg(F.count(F.lit(1)).alias("_copies"))
     per_day = copies.groupBy("run_date").agg(
         F.sum("_copies").alias("received"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("exact_repeats"),

@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import pytest
 
+from claimflow.operators.history import duplicate_rates
 from claimflow.plans import claim_queries as cq
 from claimflow.plans import feed_queries as fq
 from claimflow.plans import jobs
 from claimflow.session import work_dir
+from tests.rows import claim, claims_df
 
 
 def _plan(df) -> str:
@@ -56,3 +58,13 @@ def test_month_range_read_prunes_partitions(spark, sf0001):
 def test_no_row_at_a_time_python(spark, sf0001, query):
     plan = _plan(query(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_resend_rates_shuffle_no_whole_records(spark):
+    file = "landing/fhir/claims/run_date=2024-01-01/a.json"
+    rows = [claim(id="a", status=status, source_file=file) for status in (None, "null", "", "", None)]
+    rates = duplicate_rates(claims_df(spark, *rows))
+    assert [(r.received, r.exact_repeats, r.distinct_ids) for r in rates.collect()] == [(5, 2, 1)]
+    plan = rates._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("provider_name" in line for line in grouped)
