@@ -15,7 +15,8 @@ from claimflow.operators.history import write_quarantine
 from claimflow.plans import backfill, daily, jobs
 from claimflow.schemas import CLAIM_RECORD_SCHEMA
 from claimflow.sinks.tables import read_table, upsert_table
-from claimflow.sources.claims_json import read_claims_json, unreadable_records
+from claimflow.sources import claims_json
+from claimflow.sources.claims_json import parse_json_files, read_claims_json, unreadable_records
 from claimflow.streaming import claims as stream
 from pyspark.sql import functions as F
 from tests.rows import claim, claims_df
@@ -71,6 +72,19 @@ def test_a_plain_update_keeps_a_column_added_earlier(spark):
     assert rows == {"a": ("3", "checked"), "b": ("1", None)}
 
 
+@pytest.mark.parametrize("whole_bytes", [0, 2**20])
+def test_large_and_small_files_give_the_same_records(spark, monkeypatch, whole_bytes):
+    monkeypatch.setattr(claims_json, "WHOLE_BYTES", whole_bytes)
+    root = _folder(spark, "raw")
+    # The broken records are made up for this test.
+    records = [json.dumps(_record(i)) for i in range(6)]
+    _land(root, "2024-01-01", f" {records[0]} \r\n\n{{\"id\": \"cut\n{records[1]}\n", "lines.json")
+    _land(root, "2024-01-01", f"[{records[2]},\n{{\"id\" 1}},\n{records[3]}]", "array.json")
+    _land(root, "2024-01-01", json.dumps(_record(4), indent=1) + "\n" + json.dumps(_record(5), indent=1), "long.json")
+    assert sorted(r.id for r in read_claims_json(spark, root).collect()) == [f"C{i}" for i in range(6)]
+    assert sorted(r.record.rstrip(",\n") for r in unreadable_records(spark, root).collect()) == ['{"id" 1}', '{"id": "cut']
+
+
 def test_a_malformed_record_costs_only_itself_in_both_layouts(spark):
     root = _folder(spark, "raw")
     # The broken records are made up for this test.
@@ -81,6 +95,20 @@ def test_a_malformed_record_costs_only_itself_in_both_layouts(spark):
     assert unreadable_records(spark, root).count() == 2
 
 
+def test_array_files_are_read_whole_and_keep_the_text_of_malformed_records_only(spark):
+    root = _folder(spark, "raw")
+    one, two, three = (json.dumps(_record(i), indent=2) for i in range(3))
+    _land(root, "2024-01-01", f"\n [{one},\n{two}]\n", "array.json")
+    _land(root, "2024-01-01", f"[{one}]\n[{two}]", "arrays.json")
+    _land(root, "2024-01-01", f"[{one}],\n{two}, {three}]", "closed_early.json")
+    _land(root, "2024-01-01", "[]", "empty.json")
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    found = [(r.source_file.rsplit("/", 1)[1], r.fields.id, r.record) for r in parse_json_files(files).collect()]
+    assert sorted(found) == [("array.json", "C0", None), ("array.json", "C1", None), ("arrays.json", "C0", None),
+                             ("arrays.json", "C1", None), ("closed_early.json", "C0", None), ("closed_early.json", "C1", None),
+                             ("closed_early.json", "C2", None)]
+
+
 def test_the_silver_job_reads_landed_json(spark):
     root, silver = _folder(spark, "raw"), _folder(spark) + "/silver"
     _land(root, "2024-01-01", json.dumps([_record(1), _record(2)], indent=2))
