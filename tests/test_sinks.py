@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from claimflow.sinks import tables
 from claimflow.sinks.tables import DuplicateKeyError, read_table, upsert_table
 
 COLUMNS = ["k", "v", "ts", "y", "m"]
@@ -89,3 +90,12 @@ def test_new_update_column_widens_the_table(spark):
     upsert_table(spark, wide, path, ["k"], ["y", "m"], COLUMNS + ["flag"])
     rows = sorted(tuple(r) for r in read_table(spark, path, COLUMNS + ["flag"], merge_schema=True).collect())
     assert rows == [("a", "x2", 2, 2024, 1, "Y"), ("b", "y", 1, 2024, 2, None)]
+
+
+def test_the_first_load_of_partitions_is_written_once(spark, monkeypatch):
+    path, staged, stage = _table(spark), [], tables._stage
+    monkeypatch.setattr(tables, "_stage", lambda *a: staged.append(1) or stage(*a))
+    rows = spark.createDataFrame([("a", "x", 1, 2024, 1), ("b", "y", 1, 2024, 2)], SCHEMA)
+    for mode, times in (("created", 0), ("partitions", 1)):
+        assert tables.replace_partitions(spark, rows, path, ["y", "m"], rows.select("y", "m")) == mode
+        assert len(staged) == times and _rows(spark, path) == [("a", "x", 1, 2024, 1), ("b", "y", 1, 2024, 2)]
