@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import encounters, patient_history
 from claimflow.sinks.tables import read_table
+from claimflow.sources import hl7
 from claimflow.sources.hl7 import land_hl7
 
 PATIENT = ("id string, meta struct<version_id string, last_updated string>, gender string,"
@@ -118,3 +119,18 @@ def test_landed_files_are_kept_character_for_character(spark, root):
     assert sorted((r.path, r.message, str(r.ingest_date)) for r in found) == [
         (f"landing/hl7/run_date={day}/{name}", texts[name], day) for day in ("2024-01-01", "2024-01-02")
         for name in ("a.hl7", "b.hl7", "c.hl7")]
+
+
+def test_message_files_are_listed_some_days_at_a_time(spark, root, monkeypatch):
+    import os
+
+    for day in range(1, 6):
+        os.makedirs(f"{root}/landing/hl7/run_date=2024-01-0{day}")
+        with open(f"{root}/landing/hl7/run_date=2024-01-0{day}/m.hl7", "w") as out:
+            out.write(f"MSH|{day}")
+    listed, read = [], hl7.read_hl7_files
+    monkeypatch.setattr(hl7, "DATES_AT_A_TIME", 2)
+    monkeypatch.setattr(hl7, "read_hl7_files", lambda spark, paths: listed.append(len(paths)) or read(spark, paths))
+    land_hl7(spark, root, f"{root}/bronze")
+    assert listed == [2, 2, 1]
+    assert sorted(r.message for r in read_table(spark, f"{root}/bronze").collect()) == [f"MSH|{day}" for day in range(1, 6)]
